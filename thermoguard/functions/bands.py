@@ -72,3 +72,11 @@ def location_code(out_in: Column) -> Column:
 def is_valid_location(out_in: Column) -> Column:
     """True only for the exact texts ``In`` and ``Out``; null counts as invalid."""
     return F.coalesce(out_in.isin(*LOCATION_CODES), F.lit(False))
+
+
+# Reference SQL (DuckDB) for the location code of every raw reading.
+ENCODE_LOCATION_SQL = """
+SELECT id, received_at,
+       CAST(CASE WHEN out_in = 'In' THEN 0 WHEN out_in = 'Out' THEN 1 END AS INTEGER) AS out_in_code
+FROM raw_readings
+"""

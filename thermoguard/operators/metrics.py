@@ -251,3 +251,8 @@ SELECT 'weighted avg',
        (SELECT n FROM tot)
 FROM m2
 """
+
+FORMAT_PERCENT_SQL = f"""
+SELECT CASE WHEN n = 0 THEN NULL ELSE printf('%.2f%%', (correct::DOUBLE / n) * 100) END AS accuracy_text
+FROM ({ACCURACY_SQL})
+"""

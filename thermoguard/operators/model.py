@@ -360,3 +360,74 @@ def accuracy_by_model(df: DataFrame, models: list[LinearModel], label: str = "la
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("n")))
+
+
+# Reference SQL (DuckDB) over views named labeled_readings and model_params.
+SCALER_FIT_SQL = """
+WITH f AS (
+    SELECT temp AS x0, CASE out_in WHEN 'In' THEN 0.0 WHEN 'Out' THEN 1.0 END AS x1,
+           CAST(category AS DOUBLE) AS x2
+    FROM labeled_readings
+)
+SELECT 'temp' AS feature, avg(x0) AS center,
+       CASE WHEN min(x0) = max(x0) THEN 1.0 ELSE stddev_pop(x0) END AS scale FROM f
+UNION ALL
+SELECT 'out/in', avg(x1), CASE WHEN min(x1) = max(x1) THEN 1.0 ELSE stddev_pop(x1) END FROM f
+UNION ALL
+SELECT 'category', avg(x2), CASE WHEN min(x2) = max(x2) THEN 1.0 ELSE stddev_pop(x2) END FROM f
+"""
+
+CLASS_WEIGHTS_SQL = """
+WITH c AS (SELECT label, count(*) AS n_label FROM labeled_readings GROUP BY label)
+SELECT label, n_label,
+       (SELECT sum(n_label) FROM c)::DOUBLE / ((SELECT count(*) FROM c) * n_label) AS weight
+FROM c
+"""
+
+# Frozen models in wide form, and the margin of every labeled row under each.
+FROZEN_MARGIN_SQL = """
+WITH p AS (SELECT DISTINCT model_id, term, center, scale, coefficient FROM model_params),
+m AS (
+    SELECT model_id,
+           max(center) FILTER (WHERE term = 'temp') AS ct,
+           max(scale) FILTER (WHERE term = 'temp') AS st,
+           max(coefficient) FILTER (WHERE term = 'temp') AS wt,
+           max(center) FILTER (WHERE term = 'out/in') AS co,
+           max(scale) FILTER (WHERE term = 'out/in') AS so,
+           max(coefficient) FILTER (WHERE term = 'out/in') AS wo,
+           max(center) FILTER (WHERE term = 'category') AS cc,
+           max(scale) FILTER (WHERE term = 'category') AS sc,
+           max(coefficient) FILTER (WHERE term = 'category') AS wc,
+           max(coefficient) FILTER (WHERE term = 'intercept') AS b
+    FROM p GROUP BY model_id
+)
+SELECT l.id, l.label, m.model_id,
+       (l.temp - ct) / st AS temp_s,
+       ((CASE l.out_in WHEN 'In' THEN 0.0 WHEN 'Out' THEN 1.0 END) - co) / so AS out_in_s,
+       (l.category - cc) / sc AS category_s,
+       b + wt * (l.temp - ct) / st
+         + wo * ((CASE l.out_in WHEN 'In' THEN 0.0 WHEN 'Out' THEN 1.0 END) - co) / so
+         + wc * (l.category - cc) / sc AS margin
+FROM labeled_readings l, m
+"""
+
+LOGREG_PREDICT_SQL = f"""
+SELECT id, model_id, CAST(CASE WHEN margin > 0 THEN 1 ELSE 0 END AS INTEGER) AS predicted
+FROM ({FROZEN_MARGIN_SQL})
+"""
+
+SCALER_APPLY_SQL = f"""
+SELECT id, temp_s, out_in_s, category_s FROM ({FROZEN_MARGIN_SQL}) WHERE model_id = 'lr-2026w14-b'
+"""
+
+TAG_PREDICTION_SQL = f"""
+SELECT id, label, CASE WHEN margin > 0 THEN 'Normal' ELSE 'Anomalik' END AS prediction
+FROM ({FROZEN_MARGIN_SQL}) WHERE model_id = 'lr-2026w22-c'
+"""
+
+MODEL_ACCURACY_SQL = f"""
+SELECT model_id, count(*) AS n,
+       count(*) FILTER (WHERE (CASE WHEN margin > 0 THEN 1 ELSE 0 END) = label) AS correct,
+       (count(*) FILTER (WHERE (CASE WHEN margin > 0 THEN 1 ELSE 0 END) = label))::DOUBLE / count(*) AS accuracy
+FROM ({FROZEN_MARGIN_SQL}) GROUP BY model_id
+"""

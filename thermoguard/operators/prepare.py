@@ -141,3 +141,36 @@ SELECT id, room_id, noted_date, z AS temp, out_in, received_at,
                  WHEN z < 1 THEN 3 WHEN z < 2 THEN 4 ELSE 5 END AS INTEGER) AS category
 FROM z
 """
+
+# Reference SQL (DuckDB) for the single-column steps and summaries of the
+# prepared table, each over a view named raw_readings.
+IMPUTE_MEAN_SQL = """
+WITH src AS (SELECT *, CASE WHEN isnan(temp) THEN NULL ELSE temp END AS x FROM raw_readings),
+m AS (SELECT avg(x) AS mean FROM src)
+SELECT id, received_at, coalesce(x, m.mean) AS temp FROM src, m
+"""
+
+ZSCORE_SQL = f"SELECT id, received_at, temp AS z FROM ({PREPARED_READINGS_SQL})"
+
+LABEL_BAND_SQL = f"SELECT id, received_at, label FROM ({PREPARED_READINGS_SQL})"
+
+ENCODE_CATEGORY_SQL = f"SELECT id, received_at, category FROM ({PREPARED_READINGS_SQL})"
+
+BIN_ZSCORE_SQL = f"""
+SELECT id, received_at,
+       CASE category WHEN 0 THEN 'Very Low' WHEN 1 THEN 'Low' WHEN 2 THEN 'Medium Low'
+                     WHEN 3 THEN 'Medium' WHEN 4 THEN 'Medium High' WHEN 5 THEN 'High' END AS band
+FROM ({PREPARED_READINGS_SQL})
+"""
+
+BAND_LABEL_COUNTS_SQL = f"""
+SELECT category, label, count(*) AS n FROM ({PREPARED_READINGS_SQL}) GROUP BY category, label
+"""
+
+DISTINCT_CATEGORIES_SQL = f"""
+SELECT DISTINCT
+       CASE category WHEN 0 THEN 'Very Low' WHEN 1 THEN 'Low' WHEN 2 THEN 'Medium Low'
+                     WHEN 3 THEN 'Medium' WHEN 4 THEN 'Medium High' WHEN 5 THEN 'High' END AS category_name,
+       category
+FROM ({PREPARED_READINGS_SQL}) WHERE category IS NOT NULL
+"""

@@ -290,3 +290,7 @@ def classification_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of routed messages as a percentage with two decimals."""
     return accuracy_percent(_routed(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the projection of the model inputs.
+SELECT_FEATURES_SQL = "SELECT temp, out_in, category, label FROM labeled_readings"

@@ -179,3 +179,10 @@ def read_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             raise MissingInputError(f"labeled table not found at {path}") from err
         raise
+
+
+# Reference SQL (DuckDB): a CSV round trip of the labeled table gives back
+# exactly its rows.
+LABELED_ROUND_TRIP_SQL = """
+SELECT id, room_id, noted_date, temp, out_in, received_at, label, category FROM labeled_readings
+"""
