@@ -104,18 +104,26 @@ def route_of(predicted: Column) -> Column:
 
 
 def fit_moments(df: DataFrame, out_in: str = "out_in", label: str = "label") -> DataFrame:
-    """One row: counts for validation, class counts, and per-feature moments."""
+    """One row: counts for validation, class counts, and per-feature moments.
+
+    Without a ``label`` column (scaling only) the class counts are left out.
+    """
     feats = table_features(df, out_in)
+    has_label = label in df.columns
+    usable = is_finite(feats["temp"]) & is_finite(feats["category"])
+    if has_label:
+        usable = usable & F.col(label).isNotNull()
     aggs = [
         F.count(F.lit(1)).alias("n"),
         F.sum((~is_valid_location(F.col(out_in))).cast("long")).alias("n_bad_location"),
-        F.sum(
-            (~(is_finite(feats["temp"]) & is_finite(feats["category"]) & F.col(label).isNotNull())).cast("long")
-        ).alias("n_missing"),
-        F.sum((F.col(label) == 1).cast("long")).alias("n_label1"),
-        F.sum((F.col(label) == 0).cast("long")).alias("n_label0"),
-        F.sum((~F.col(label).isin(0, 1)).cast("long")).alias("n_label_other"),
+        F.sum((~usable).cast("long")).alias("n_missing"),
     ]
+    if has_label:
+        aggs += [
+            F.sum((F.col(label) == 1).cast("long")).alias("n_label1"),
+            F.sum((F.col(label) == 0).cast("long")).alias("n_label0"),
+            F.sum((~F.col(label).isin(0, 1)).cast("long")).alias("n_label_other"),
+        ]
     for i, t in enumerate(FEATURE_TERMS):
         x = feats[t]
         aggs += [
