@@ -36,20 +36,34 @@ def routed_pairs(messages: DataFrame) -> DataFrame:
     )
 
 
-def _counts(pairs: DataFrame, by: list[str]) -> DataFrame:
+COUNT_COLUMNS = ["n", "correct", "c00", "c01", "c10", "c11"]
+
+
+def pair_count_aggs(where: Column | None = None, suffix: str = "") -> list[Column]:
+    """The six counts every metric is built from, over the pairs where ``where`` holds.
+
+    ``n`` is the number of pairs, ``correct`` those with actual = predicted and
+    ``cAP`` those with actual A and predicted P.
+    """
     a, p = F.col("actual"), F.col("predicted")
+    keep = F.lit(True) if where is None else where
 
     def n(cond: Column) -> Column:
-        return F.sum(cond.cast("long"))
-
-    aggs = [
-        F.count(F.lit(1)).alias("n"),
-        n(a == p).alias("correct"),
-        n((a == 0) & (p == 0)).alias("c00"),
-        n((a == 0) & (p == 1)).alias("c01"),
-        n((a == 1) & (p == 0)).alias("c10"),
-        n((a == 1) & (p == 1)).alias("c11"),
-    ]
+        return F.sum(F.coalesce(keep & cond, F.lit(False)).cast("long"))
+
+    conds = {
+        "n": F.lit(True),
+        "correct": a == p,
+        "c00": (a == 0) & (p == 0),
+        "c01": (a == 0) & (p == 1),
+        "c10": (a == 1) & (p == 0),
+        "c11": (a == 1) & (p == 1),
+    }
+    return [n(cond).alias(name + suffix) for name, cond in conds.items()]
+
+
+def _counts(pairs: DataFrame, by: list[str]) -> DataFrame:
+    aggs = pair_count_aggs()
     if by:
         return pairs.groupBy(*by).agg(*aggs)
     return pairs.agg(*aggs)
@@ -62,7 +76,12 @@ def _zero(c: str) -> Column:
 def accuracy(pairs: DataFrame, by: list[str] | None = None) -> DataFrame:
     """n pairs, correct pairs and their share (null when there are none)."""
     by = by or []
-    c = _counts(pairs, by)
+    return accuracy_of_counts(_counts(pairs, by), by)
+
+
+def accuracy_of_counts(c: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """``accuracy`` from a table of the six counts (see ``pair_count_aggs``)."""
+    by = by or []
     return c.select(
         *by,
         _zero("n").alias("n"),
@@ -80,7 +99,12 @@ def accuracy_percent(pairs: DataFrame, by: list[str] | None = None) -> DataFrame
 def confusion_matrix(pairs: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Four rows per group, (actual, predicted, n), empty cells kept as 0."""
     by = by or []
-    c = _counts(pairs, by)
+    return confusion_of_counts(_counts(pairs, by), by)
+
+
+def confusion_of_counts(c: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """``confusion_matrix`` from a table of the six counts."""
+    by = by or []
     cells = F.array(
         *[
             F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted"), _zero(f"c{a}{p}").alias("n"))
@@ -100,7 +124,12 @@ def classification_report(pairs: DataFrame, by: list[str] | None = None) -> Data
     support, with support n.
     """
     by = by or []
-    c = _counts(pairs, by)
+    return report_of_counts(_counts(pairs, by), by)
+
+
+def report_of_counts(c: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """``classification_report`` from a table of the six counts."""
+    by = by or []
     n = _zero("n").cast("double")
 
     def ratio(num: Column, den: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -171,12 +171,13 @@ def scaler_fit(df: DataFrame, out_in: str = "out_in") -> DataFrame:
 def class_weights(df: DataFrame, label: str = "label") -> DataFrame:
     """Balanced weights: n / (classes * n_label) for each label present."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n_label"))
-    totals = counts.agg(F.sum("n_label").alias("n"), F.count(F.lit(1)).alias("k"))
-    t = totals.select(F.struct("n", "k")).scalar()
+    # One row per label value reaches this window, so gathering them into a
+    # single partition for the totals moves a handful of rows, not the table.
+    whole = Window.partitionBy()
     return counts.select(
         F.col(label).alias("label"),
         "n_label",
-        (t.getField("n") / (t.getField("k") * F.col("n_label"))).alias("weight"),
+        (F.sum("n_label").over(whole) / (F.count(F.lit(1)).over(whole) * F.col("n_label"))).alias("weight"),
     )
 
 

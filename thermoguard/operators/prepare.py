@@ -4,15 +4,18 @@ The steps are: treat NaN like a missing value, fill missing temperatures with
 the table-wide mean, replace the temperature with its z-score (population
 deviation, taken after filling), then add the anomaly label and the band code.
 
-Table-wide moments come from one aggregation that Spark runs as a scalar
-subquery: executors pre-aggregate their partitions, only one row travels, and
-the per-row work is a projection that stays inside whole-stage code generation.
-The same column expressions work on a batch table and on a stream, given the
-moments as a scalar column.
+Preparation is fit-then-transform. Fitting is one global aggregation:
+executors pre-aggregate their partitions and a single row of moments comes
+back. Transforming is a projection with the moments as literals, so it stays
+inside whole-stage code generation, folds its constants and needs no
+subquery; filters on the derived columns can be pushed down freely. The same
+column expressions work on a batch table and on a stream.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,10 +57,27 @@ def temperature_moments(raw: DataFrame, col: str = "temp") -> DataFrame:
     )
 
 
-def moments_scalar(raw: DataFrame, col: str = "temp") -> Column:
-    """The moments of ``col`` as a struct-valued scalar subquery column."""
-    m = temperature_moments(raw, col)
-    return m.select(F.struct("mean", "deviation").alias("moments")).scalar()
+@dataclass(frozen=True)
+class Moments:
+    """Mean and population deviation of a column after mean filling.
+
+    Both are None when the column holds no present value.
+    """
+
+    mean: float | None
+    deviation: float | None
+
+    def mean_col(self) -> Column:
+        return F.lit(self.mean).cast("double")
+
+    def deviation_col(self) -> Column:
+        return F.lit(self.deviation).cast("double")
+
+
+def fit_moments(raw: DataFrame, col: str = "temp") -> Moments:
+    """Run the one-row moments aggregation over the whole table."""
+    row = temperature_moments(raw, col).select("mean", "deviation").first()
+    return Moments(row["mean"], row["deviation"])
 
 
 def snap_to_integer(z: Column, tolerance: float = SNAP_TOLERANCE) -> Column:
@@ -84,26 +104,28 @@ def zscore_expr(temp: Column, mean: Column, deviation: Column) -> Column:
     )
 
 
-def impute_mean(raw: DataFrame, col: str = "temp") -> DataFrame:
+def impute_mean(raw: DataFrame, col: str = "temp", moments: Moments | None = None) -> DataFrame:
     """Fill missing (null or NaN) values of ``col`` with the column's mean."""
-    m = moments_scalar(raw, col)
-    return raw.withColumn(col, F.coalesce(present(F.col(col)), m.getField("mean")))
+    m = moments or fit_moments(raw, col)
+    return raw.withColumn(col, F.coalesce(present(F.col(col)), m.mean_col()))
 
 
-def with_zscore(raw: DataFrame, col: str = "temp", out: str | None = None) -> DataFrame:
+def with_zscore(
+    raw: DataFrame, col: str = "temp", out: str | None = None, moments: Moments | None = None
+) -> DataFrame:
     """Replace ``col`` (or add ``out``) with its z-score after mean filling."""
-    m = moments_scalar(raw, col)
-    z = zscore_expr(F.col(col), m.getField("mean"), m.getField("deviation"))
-    return raw.withColumn(out or col, z)
+    m = moments or fit_moments(raw, col)
+    return raw.withColumn(out or col, zscore_expr(F.col(col), m.mean_col(), m.deviation_col()))
 
 
-def prepare_readings(raw: DataFrame, col: str = "temp") -> DataFrame:
+def prepare_readings(raw: DataFrame, col: str = "temp", moments: Moments | None = None) -> DataFrame:
     """Raw readings to the labeled table: z-score in place, then label and category.
 
     Every input column is passed through unchanged apart from ``col``; the two
-    new columns go at the end, label first.
+    new columns go at the end, label first. The moments are fitted on ``raw``
+    unless given.
     """
-    z = with_zscore(raw, col)
+    z = with_zscore(raw, col, moments=moments)
     return z.withColumn("label", anomaly_label(F.col(col))).withColumn(
         "category", band_code(F.col(col))
     )

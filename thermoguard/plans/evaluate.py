@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 
 from thermoguard.functions.percent import percent_text
 from thermoguard.operators import model as M
-from thermoguard.operators.metrics import accuracy, classification_report, confusion_matrix
+from thermoguard.operators.metrics import (
+    COUNT_COLUMNS,
+    accuracy_of_counts,
+    confusion_of_counts,
+    pair_count_aggs,
+    report_of_counts,
+)
 from thermoguard.operators.split import assign_split
 from thermoguard.sources.tables import LABELED_READINGS, read_table
 from thermoguard.workspace import new_run_dir
@@ -44,31 +50,49 @@ def check_fit_input(labeled: DataFrame) -> None:
 
 @dataclass(frozen=True)
 class Holdout:
-    """The hold-out model and the stored predictions of every labeled row."""
+    """The hold-out model, the stored predictions of every labeled row, and
+    the pair counts of each side of the split.
+
+    The counts come from one aggregation of the stored predictions, taken when
+    the hold-out is evaluated: twelve numbers, whatever the table size. Every
+    metric table is built from them, so reports that combine several metrics
+    do not read the predictions again.
+    """
 
     model: M.LinearModel
     predictions: DataFrame
+    totals: dict[str, int]
+
+    def counts(self) -> DataFrame:
+        """One row: the six pair counts of each side, suffixed _train and _test."""
+        spark = self.predictions.sparkSession
+        return spark.range(1).select(*[F.lit(v).cast("long").alias(k) for k, v in self.totals.items()])
 
-    def pairs(self) -> DataFrame:
-        return self.predictions.select("split", F.col("label").alias("actual"), "predicted")
+    def side_counts(self) -> DataFrame:
+        """The counts as two rows, one per side of the split."""
+        sides = [
+            F.struct(F.lit(side).alias("split"), *[F.col(f"{c}_{side}").alias(c) for c in COUNT_COLUMNS])
+            for side in ("train", "test")
+        ]
+        return self.counts().select(F.inline(F.array(*sides)))
 
-    def test_pairs(self) -> DataFrame:
-        return self.pairs().where(F.col("split") == "test").drop("split")
+    def test_counts(self) -> DataFrame:
+        return self.counts().select(*[F.col(f"{c}_test").alias(c) for c in COUNT_COLUMNS])
 
     def accuracy(self) -> DataFrame:
         """Accuracy per side, with its percent text."""
-        acc = accuracy(self.pairs(), ["split"])
+        acc = accuracy_of_counts(self.side_counts(), ["split"])
         return acc.withColumn("accuracy_text", percent_text(F.col("accuracy")))
 
     def confusion(self) -> DataFrame:
-        return confusion_matrix(self.test_pairs())
+        return confusion_of_counts(self.test_counts())
 
     def report(self) -> DataFrame:
-        return classification_report(self.test_pairs())
+        return report_of_counts(self.test_counts())
 
     def curve(self, epochs: int = EPOCHS) -> DataFrame:
         """Train and test accuracy for epochs 1..``epochs``."""
-        acc = accuracy(self.pairs(), ["split"])
+        acc = accuracy_of_counts(self.side_counts(), ["split"])
         wide = acc.agg(
             F.max(F.when(F.col("split") == "train", F.col("accuracy"))).alias("train_accuracy"),
             F.max(F.when(F.col("split") == "test", F.col("accuracy"))).alias("test_accuracy"),
@@ -87,7 +111,18 @@ def evaluate(spark: SparkSession, labeled: DataFrame, job: str = "evaluate_holdo
     out = split.select("id", "temp", "out_in", "category", "label", "split", predicted.alias("predicted"))
     path = f"{new_run_dir(spark, job)}/predictions"
     out.write.mode("overwrite").parquet(path)
-    return Holdout(model, spark.read.parquet(path))
+    stored = spark.read.parquet(path)
+    return Holdout(model, stored, side_totals(stored))
+
+
+def side_totals(predictions: DataFrame) -> dict[str, int]:
+    """The six pair counts of each side of the split, in one aggregation."""
+    side = F.col("split")
+    pairs = predictions.select("split", F.col("label").alias("actual"), "predicted")
+    row = pairs.agg(
+        *pair_count_aggs(side == "train", "_train"), *pair_count_aggs(side == "test", "_test")
+    ).first()
+    return {k: int(v or 0) for k, v in row.asDict().items()}
 
 
 def _holdout(spark: SparkSession, data_dir: str, job: str) -> Holdout:
