@@ -60,6 +60,18 @@ def test_parse_export_lines_matches_csv_module(spark):
     assert got == plain_parse()
 
 
+def test_parse_without_header_broadcast_gives_the_same_rows(spark, monkeypatch):
+    # Too many headers to broadcast: lines meet their header through a shuffle join.
+    monkeypatch.setattr(C, "HEADER_BROADCAST_CHARS", 0)
+    rows = [(f, i + 1, line) for f, lines in FILES.items() for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    parsed = C.parse_export_lines(df)
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan
+    got = sorted((tuple(r) for r in parsed.collect()), key=repr)
+    assert got == plain_parse()
+
+
 def test_read_export_files(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name, lines in FILES.items():

@@ -43,6 +43,10 @@ MISSING_TOKENS = [
 
 BYTE_ORDER_MARK = "\ufeff"
 
+# Most characters of file names and header lines, together, that are
+# broadcast to every task when lines are matched with their file's header.
+HEADER_BROADCAST_CHARS = 32 * 1024 * 1024
+
 # Column of the raw exports and the names they take in the tables.
 RAW_CSV_COLUMNS = ["id", "room_id", "noted_date", "temp", "out/in"]
 COLUMN_NAMES = {"out/in": "out_in"}
@@ -105,9 +109,12 @@ def parse_export_lines(lines: DataFrame, width: int | None = None) -> DataFrame:
     """
     stripped = _strip(lines.select("file_name", "line_no", "line"))
     headers = stripped.where(F.col("line_no") == 1)
+    stats = headers.agg(
+        F.sum(F.length("file_name") + F.length("line")).alias("header_chars"),
+        F.max(F.size(F.split(F.col("line"), ",", -1))).alias("width"),
+    ).first()
     if width is None:
-        width = headers.agg(F.max(F.size(F.split(F.col("line"), ",", -1)))).first()[0] or len(RAW_CSV_COLUMNS)
-        width = max(int(width), len(RAW_CSV_COLUMNS))
+        width = max(int(stats["width"] or 0), len(RAW_CSV_COLUMNS))
     schema = ", ".join(f"c{i} string" for i in range(width))
     opts = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "nullValue": "\u0000", "emptyValue": ""}
 
@@ -119,6 +126,14 @@ def parse_export_lines(lines: DataFrame, width: int | None = None) -> DataFrame:
     data = stripped.where((F.col("line_no") > 1) & (F.length("line") > 0)).select(
         "file_name", "line_no", fields(F.col("line")).alias("values")
     )
+    # Headers are one row per file. While their text stays under
+    # HEADER_BROADCAST_CHARS they are broadcast, so the lines never shuffle and
+    # a file holding most of the lines is parsed by as many tasks as its lines
+    # fill. Beyond that the join shuffles on file_name, and adaptive execution
+    # splits the partitions of oversized files (each split meets a copy of its
+    # one header row).
+    if (stats["header_chars"] or 0) <= HEADER_BROADCAST_CHARS:
+        header_names = F.broadcast(header_names)
     joined = data.join(header_names, "file_name", "inner")
     out = []
     for name in RAW_CSV_COLUMNS:
