@@ -371,6 +371,48 @@ def accuracy_by_model(df: DataFrame, models: list[LinearModel], label: str = "la
     return out.withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("n")))
 
 
+def disagreement_by_model(
+    df: DataFrame,
+    models: list[LinearModel],
+    by: dict[str, Column],
+    label: str = "label",
+    out_in: str = "out_in",
+) -> DataFrame:
+    """Per group of ``by`` (output name to column) and model: rows, rows the
+    model can score, and those whose verdict differs from the label, with that
+    share of the scored rows.
+
+    Each pass over the data scores up to MODELS_PER_PASS models inside one
+    grouped aggregation; the per-model counts are partial-aggregated per task,
+    so a group holding most rows still moves one row per task.
+    """
+    feats = table_features(df, out_in)
+    parts = []
+    for chunk in _chunks(models):
+        aggs = [F.count(F.lit(1)).alias("n")]
+        for i, m in enumerate(chunk):
+            verdict = m.predict(feats)
+            aggs.append(F.count(verdict).alias(f"s{i}"))
+            aggs.append(F.sum(F.coalesce(verdict != F.col(label), F.lit(False)).cast("long")).alias(f"d{i}"))
+        grouped = df.groupBy(*[c.alias(name) for name, c in by.items()]).agg(*aggs)
+        rows = F.array(
+            *[
+                F.struct(
+                    F.lit(m.model_id).alias("model_id"),
+                    F.col("n").alias("n"),
+                    F.col(f"s{i}").alias("n_scored"),
+                    F.coalesce(F.col(f"d{i}"), F.lit(0).cast("long")).alias("n_disagree"),
+                )
+                for i, m in enumerate(chunk)
+            ]
+        )
+        parts.append(grouped.select(*by, F.inline(rows)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("disagree_rate", F.try_divide(F.col("n_disagree").cast("double"), F.col("n_scored")))
+
+
 # Reference SQL (DuckDB) over views named labeled_readings and model_params.
 SCALER_FIT_SQL = """
 WITH f AS (
@@ -410,7 +452,7 @@ m AS (
            max(coefficient) FILTER (WHERE term = 'intercept') AS b
     FROM p GROUP BY model_id
 )
-SELECT l.id, l.label, m.model_id,
+SELECT l.id, l.label, l.received_at, m.model_id,
        (l.temp - ct) / st AS temp_s,
        ((CASE l.out_in WHEN 'In' THEN 0.0 WHEN 'Out' THEN 1.0 END) - co) / so AS out_in_s,
        (l.category - cc) / sc AS category_s,
@@ -440,3 +482,17 @@ SELECT model_id, count(*) AS n,
        (count(*) FILTER (WHERE (CASE WHEN margin > 0 THEN 1 ELSE 0 END) = label))::DOUBLE / count(*) AS accuracy
 FROM ({FROZEN_MARGIN_SQL}) GROUP BY model_id
 """
+
+# Disagreement of each frozen model with the label, per week (Monday start) of
+# received_at; a null margin is an unscored row.
+MODEL_DRIFT_SQL = f"""
+WITH v AS (
+    SELECT CAST(date_trunc('week', received_at) AS DATE) AS week_start, model_id, label,
+           CASE WHEN margin IS NULL THEN NULL WHEN margin > 0 THEN 1 ELSE 0 END AS verdict
+    FROM ({FROZEN_MARGIN_SQL})
+)
+SELECT week_start, model_id, count(*) AS n, count(verdict) AS n_scored,
+       count(*) FILTER (WHERE verdict <> label) AS n_disagree,
+       (count(*) FILTER (WHERE verdict <> label))::DOUBLE / nullif(count(verdict), 0) AS disagree_rate
+FROM v GROUP BY week_start, model_id
+"""

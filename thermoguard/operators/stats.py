@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoguard.functions.bands import band_code, band_name_of_code, is_valid_location
+from thermoguard.functions.bands import ANOMALY, band_code, band_name_of_code, is_valid_location
 from thermoguard.operators.prepare import present, temperature_moments
 
 
@@ -38,6 +38,30 @@ def distinct_categories(prepared: DataFrame) -> DataFrame:
     return codes.select(band_name_of_code(F.col("category")).alias("category_name"), "category")
 
 
+def room_anomaly_rate(labeled: DataFrame, room: str = "room_id", label: str = "label") -> DataFrame:
+    """Per room: labeled rows, anomalous rows (label 0) and their share.
+
+    Rows without a room form their own group. Counts are algebraic, so each
+    task folds its rows into one partial row per room before the shuffle; a
+    room holding a third of the table sends one row per task, not its rows.
+    """
+    return (
+        labeled.groupBy(room)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum((F.col(label) == F.lit(ANOMALY)).cast("long")).alias("n_anomalous"),
+        )
+        .select(
+            F.col(room).alias("room_id"),
+            "n",
+            F.coalesce(F.col("n_anomalous"), F.lit(0).cast("long")).alias("n_anomalous"),
+            F.try_divide(F.coalesce(F.col("n_anomalous"), F.lit(0)).cast("double"), F.col("n")).alias(
+                "anomaly_rate"
+            ),
+        )
+    )
+
+
 def location_value_audit(raw: DataFrame, col: str = "out_in") -> DataFrame:
     """Rows per location value that is not exactly In or Out (null included)."""
     return (
@@ -95,6 +119,12 @@ SELECT count(*) AS n_rows, count(*) - count(x) AS n_missing, avg(x) AS mean,
 FROM s
 """
 
+ROOM_ANOMALY_RATE_SQL = """
+SELECT room_id, count(*) AS n, count(*) FILTER (WHERE label = 0) AS n_anomalous,
+       (count(*) FILTER (WHERE label = 0))::DOUBLE / count(*) AS anomaly_rate
+FROM labeled_readings GROUP BY room_id
+"""
+
 LOCATION_VALUE_AUDIT_SQL = """
 SELECT out_in, count(*) AS n FROM raw_readings
 WHERE out_in IS NULL OR out_in NOT IN ('In', 'Out')

@@ -246,6 +246,19 @@ def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.accuracy_by_model(_labeled(spark, data_dir), _frozen(spark, data_dir))
 
 
+def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week of received_at and frozen model, how often its verdict differs
+    from the label: shows when a served model stops matching the labeling rule."""
+    labeled = _labeled(spark, data_dir)
+    week = F.to_date(F.date_trunc("week", F.col("received_at")))
+    return M.disagreement_by_model(labeled, _frozen(spark, data_dir), {"week_start": week})
+
+
+def room_anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room: labeled rows, anomalous rows and their share."""
+    return S.room_anomaly_rate(_labeled(spark, data_dir))
+
+
 def batch_route_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labeled rows scored by the serving model and written to two outputs."""
     labeled = _labeled(spark, data_dir)
