@@ -32,6 +32,7 @@ from thermoguard.sources.tables import (
     EXPORT_LINES,
     LABELED_READINGS,
     LABELED_SCHEMA,
+    MESSAGE_SCHEMA,
     MODEL_PARAMS,
     RAW_READINGS,
     ROUTED_MESSAGES,
@@ -184,7 +185,8 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labeled row published as one JSON message on the input topic."""
     root = f"{new_run_dir(spark, 'topic_publish')}/topics"
     publish(_labeled(spark, data_dir), topic=INPUT_TOPIC, root=root)
-    return spark.read.parquet(topic_folder(root, INPUT_TOPIC))
+    stored = spark.read.schema(MESSAGE_SCHEMA).parquet(topic_folder(root, INPUT_TOPIC))
+    return stored.select("topic", F.col("payload").cast("string").alias("value"))
 
 
 # ------------------------------------------------------------------ model

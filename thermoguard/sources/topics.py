@@ -55,8 +55,10 @@ def publish(
 ) -> DataFrame:
     """Publish every row of ``df`` as one JSON message on ``topic``.
 
-    With ``servers`` the messages go to Kafka; otherwise they are appended to
-    the topic's folder under ``root``. Returns the ``(topic, value)`` records.
+    With ``servers`` the messages go to Kafka, which assigns partitions and
+    offsets; otherwise they are appended to the topic's folder under ``root``
+    as full message records (see ``append_messages``), so ``subscribe`` can
+    follow the folder. Returns the ``(topic, value)`` records.
     """
     msgs = as_messages(df, topic, rename)
     if servers:
@@ -68,12 +70,43 @@ def publish(
             .save()
         )
     elif root:
-        msgs.write.mode("append").parquet(topic_folder(root, topic))
+        append_messages(msgs, topic_folder(root, topic))
     else:
         raise ValueError("publish needs a Kafka address or a topic folder")
     return msgs
 
 
+def next_offset(spark: SparkSession, folder: str) -> int:
+    """One past the highest offset in a topic folder, or 0 for a new topic.
+
+    Only the offset column is read; the answer is one row.
+    """
+    if not is_folder(spark, folder):
+        return 0
+    top = spark.read.schema(MESSAGE_SCHEMA).parquet(folder).agg(F.max("msg_offset")).first()[0]
+    return 0 if top is None else int(top) + 1
+
+
+def append_messages(msgs: DataFrame, folder: str) -> None:
+    """Append ``(topic, value)`` records to a topic folder as message records.
+
+    Offsets are unique and increase from one append to the next: each starts
+    past the folder's highest offset and adds Spark's per-partition row ids,
+    so no task has to count rows of another. The partition is the writing
+    task's, the send time is the moment of the append, and the payload is the
+    value's UTF-8 bytes. One writer per folder at a time.
+    """
+    base = next_offset(msgs.sparkSession, folder)
+    records = msgs.select(
+        (F.lit(base).cast("long") + F.monotonically_increasing_id()).alias("msg_offset"),
+        F.col("topic"),
+        F.spark_partition_id().alias("partition_id"),
+        F.localtimestamp().alias("sent_at"),
+        F.col("value").cast("binary").alias("payload"),
+    )
+    append_segment(records, folder)
+
+
 def append_segment(messages: DataFrame, folder: str) -> None:
     """Append message records (MESSAGE_SCHEMA columns) to a topic folder."""
     messages.select(*[f.name for f in MESSAGE_SCHEMA.fields]).write.mode("append").parquet(folder)
