@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoguard.functions.bands import band_name, location_code
+from thermoguard.operators import messages as MSG
 from thermoguard.operators import model as M
 from thermoguard.operators import stats as S
 from thermoguard.operators.metrics import (
@@ -132,7 +133,7 @@ def labeled_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw reading as one JSON object text, nulls kept, out_in keyed out/in."""
     raw = _raw(spark, data_dir)
-    return raw.select("id", json_object(raw, rename={"out_in": "out/in"}).alias("json"))
+    return raw.select("id", json_object(raw, rename={"out_in": MSG.LOCATION_KEY}).alias("json"))
 
 
 def prepare_and_save(spark: SparkSession, raw: DataFrame, job: str, topic: str = INPUT_TOPIC) -> tuple[DataFrame, str]:
@@ -140,14 +141,16 @@ def prepare_and_save(spark: SparkSession, raw: DataFrame, job: str, topic: str =
 
     The labeled table is written once as Parquet (replacing earlier output),
     then published from storage, so preparation runs once however many
-    consumers follow. Returns the stored table and the run folder.
+    consumers follow. Messages key the indoor/outdoor flag as ``out/in``, the
+    key the router reads, so the router can score what this job publishes.
+    Returns the stored table and the run folder.
     """
     run = new_run_dir(spark, job)
     prepared = prepare_readings(raw)
     table_dir = f"{run}/labeled_readings"
     prepared.write.mode("overwrite").parquet(table_dir)
     stored = spark.read.parquet(table_dir)
-    publish(stored, topic=topic, root=f"{run}/topics")
+    publish(stored, topic=topic, root=f"{run}/topics", rename={"out_in": MSG.LOCATION_KEY})
     return stored, run
 
 
