@@ -26,6 +26,11 @@ JSON_OPTIONS = {
 
 INPUT_TOPIC = "iot_topic"
 
+# Most topic-folder files one micro-batch reads. Catching up on a large folder
+# then runs as several committed micro-batches instead of one, so a restarted
+# query redoes at most one bounded batch.
+FILES_PER_BATCH = 1000
+
 
 def json_object(df: DataFrame, rename: dict[str, str] | None = None) -> Column:
     """One JSON object text per row holding every column of ``df``.
@@ -118,7 +123,7 @@ def subscribe(
     topic: str = INPUT_TOPIC,
     servers: str | None = None,
     starting_offsets: str = "earliest",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
     path_glob: str | None = None,
 ) -> DataFrame:
     """An unbounded stream of the messages of a topic, from the earliest offset.
@@ -160,7 +165,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def table_stream(
+    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """Follow one message table of a data folder as a stream.
 
     A table stored as a folder of Parquet parts is followed as that folder; a
