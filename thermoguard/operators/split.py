@@ -11,6 +11,12 @@ no step sends the table, or any hot group of identical rows, to one task.
 Identical rows share a hash, so the scan position decides among them only
 which copies go to test, never how many; the split is therefore the same
 multiset of rows on every run over the same input.
+
+When histogram passes are needed (more rows than FETCH_LIMIT), the two key
+columns (16 bytes a row) are computed in one scan and stored in a fresh folder
+of the session's shared checkpoint directory; the passes read that narrow
+table instead of re-reading and re-hashing every column of the input, and the
+final pass recomputes the same keys on the input scan to label each row.
 """
 
 from __future__ import annotations
@@ -21,6 +27,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermoguard.workspace import new_run_dir
+
 HASH_COL = "_split_hash"
 POS_COL = "_split_pos"
 DIGIT_BITS = 16
@@ -108,10 +116,15 @@ def assign_split(
     row positions are the same in the jobs that find the cut and apply it.
     """
     keyed = with_order_keys(df, seed)
-    n = keyed.count()
-    k = test_size(n, test_fraction)
     keys = [HASH_COL, POS_COL]
-    threshold = kth_key(keyed, keys, k, n)
+    n = df.count()
+    k = test_size(n, test_fraction)
+    source = keyed
+    if n > FETCH_LIMIT:
+        keys_dir = f"{new_run_dir(df.sparkSession, 'split_keys')}/keys"
+        keyed.select(*keys).write.parquet(keys_dir)
+        source = df.sparkSession.read.parquet(keys_dir)
+    threshold = kth_key(source, keys, k, n)
     is_test = F.lit(True) if threshold is None else _less_than(keys, threshold)
     return keyed.withColumn(
         split_col, F.when(is_test, F.lit("test")).otherwise(F.lit("train"))
