@@ -26,10 +26,11 @@ JSON_OPTIONS = {
 
 INPUT_TOPIC = "iot_topic"
 
-# Most topic-folder files one micro-batch reads. Catching up on a large folder
-# then runs as several committed micro-batches instead of one, so a restarted
-# query redoes at most one bounded batch.
+# Most topic-folder files, or Kafka offsets, one micro-batch reads. Catching up
+# on a long topic then runs as several committed micro-batches instead of one,
+# so a restarted query redoes at most one bounded batch.
 FILES_PER_BATCH = 1000
+OFFSETS_PER_BATCH = 50_000_000
 
 
 def json_object(df: DataFrame, rename: dict[str, str] | None = None) -> Column:
@@ -138,6 +139,7 @@ def subscribe(
             .option("kafka.bootstrap.servers", servers)
             .option("subscribe", topic)
             .option("startingOffsets", starting_offsets)
+            .option("maxOffsetsPerTrigger", OFFSETS_PER_BATCH)
             .load()
         )
         return raw.select(
