@@ -100,7 +100,8 @@ def fit_language_model(
 
     share = F.least(F.lit(1.0), F.lit(float(texts_per_language)) / F.col("n"))
     languages = labeled.groupBy("lang").agg(F.count("*").alias("n")).select("lang", share.alias("share"))
-    sample = labeled.join(languages, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.col("share") * 1_000_003)
+    # The languages fit in a broadcast: the model has several long rows for each of them.
+    sample = labeled.join(F.broadcast(languages), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.col("share") * 1_000_003)
 
     def centroids_of(group: pd.DataFrame) -> pd.DataFrame:
         counts = [x for x in map(ngram_counts, group["text"].sort_values()) if x is not None]
