@@ -8,17 +8,20 @@ that repeated merging gives. No piece is longer than the window, so only the
 boundaries inside it can still be built upon; as soon as the paths from all of them
 meet in one boundary, the ids before it are final and the text is forgotten.
 
-If no piece of the model runs from other characters into a word mark, paths always
-meet before each word. Words are then encoded on their own and remembered.
+If no piece of the model runs over the end of a word, paths always meet there. Words
+are then encoded on their own and remembered.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import sentencepiece
@@ -29,8 +32,10 @@ from thermoguard.llm.storage import table
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
+# Letters, or other characters, after word marks. Superscript digits aren't letters.
+_WORD = re.compile(rf"{MARK}*(?:[^\W\d_¹²³]+|(?:[^\w{MARK}]|[\d_¹²³])+)|{MARK}+")
 # Words remembered by each Python worker before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 
 
 class PieceCodec:
@@ -42,8 +47,14 @@ class PieceCodec:
         plain = [not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i)) for i in range(len(pieces))]
         self.ids = {p: i for i, p in enumerate(pieces) if plain[i]}
         self.rank = {p: -sp.get_score(i) for p, i in self.ids.items()}
+        shared = Counter(self.rank.values())
+        self.tied = {p for p, r in self.rank.items() if shared[r] > 1}
         self.window = max(map(len, self.ids), default=1)
-        self.endings = {p[i:] for p in self.ids for i in range(len(p))}
+        self.longer = ahocorasick.Automaton()
+        for p in self.ids:
+            if len(p) > 1:
+                self.longer.add_word(p, p)
+        self.longer.make_automaton()
         bytes_of = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.fallback = bytes_of if all(map(sp.is_byte, bytes_of)) else None
         self.unknown = sp.unk_id()
@@ -51,54 +62,86 @@ class PieceCodec:
             bytes([int(p[3:5], 16)]) if sp.is_byte(i) else b"" if sp.is_control(i) else " ⁇ ".encode() if sp.is_unknown(i) else p.replace(MARK, " ").encode()
             for i, p in enumerate(pieces)
         ]
-        crossing = any(MARK in p.lstrip(MARK) for p in self.ids)
-        self.words = None if crossing else re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+        self.words = _WORD if all(_WORD.fullmatch(p) for p in self.ids) else None
         self.known: dict[str, bytes] = {}
-        self.stay_apart = cache(self._stay_apart)
-
-    def _merged(self, text: str) -> list[str]:
-        """Merge the neighbours that make the best piece, again and again."""
-        parts = list(text)
-        while True:
-            best = min(
-                ((self.rank[x], i) for i in range(len(parts) - 1) if (x := parts[i] + parts[i + 1]) in self.rank),
-                default=None,
-            )
-            if best is None:
-                return parts
-            i = best[1]
+        self.edges = cache(self._edges)  # one entry for each piece and single character
+        self.stay_apart = lru_cache(1 << 16)(self._stay_apart)
+
+    def _merges(self, parts: list[str]) -> Iterator[tuple[float, int]]:
+        """Merge the neighbours that make the best piece, the leftmost of equals, again and again."""
+        while pairs := [(self.rank[x], i) for i in range(len(parts) - 1) if (x := parts[i] + parts[i + 1]) in self.rank]:
+            rank, i = min(pairs)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            yield rank, i
+
+    def _edges(self, piece: str) -> tuple[list, list] | None:
+        """What stands at the left and the right edge of ``piece`` while it is merged.
+
+        Each entry is (text, rank that made it, rank that ends it). None if merging the
+        characters gives something else than the piece.
+        """
+        parts = list(piece)
+        left, right = [(parts[0], -1.0)], [(parts[-1], -1.0)]
+        for rank, i in self._merges(parts):
+            if i == 0:
+                left.append((parts[0], rank))
+            if i == len(parts) - 1:
+                right.append((parts[-1], rank))
+        if len(parts) > 1:
+            return None
+        return tuple(
+            [(text, made, after[1]) for (text, made), after in zip(side, [*side[1:], ("", np.inf)], strict=True)]
+            for side in (left, right)
+        )
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        return self._merged(left + right) == ([left, right] if left else [right])
+        """Whether merging the characters of both together gives just these two pieces.
+
+        Something else comes out if texts that face each other at some time make a
+        piece that is due before either is merged on its own side. Ranks that several
+        pieces share don't tell the time, so pieces with such a rank are merged anew.
+        """
+        if left in self.tied or right in self.tied:
+            parts = [*left, *right]
+            for _ in self._merges(parts):
+                pass
+            return parts == [x for x in (left, right) if x]
+        inner = self.edges(right)
+        if inner is None or not left:
+            return inner is not None
+        rank = self.rank
+        for a, made_a, end_a in self.edges(left)[1]:
+            for b, made_b, end_b in inner[0]:
+                due = rank.get(a + b)
+                if due is not None and due < end_a and due <= end_b and made_a < end_b and made_b < end_a:
+                    return False
+        return True
 
     def _ids(self, piece: str) -> list[int]:
         if piece in self.ids:
             return [self.ids[piece]]
         return [self.fallback[b] for b in piece.encode()] if self.fallback else [self.unknown]
 
-    def stream(self, characters: Iterable[str]) -> Iterator[int]:
-        """Yield ids while reading; keeps no more than a few windows of text."""
-        ids, endings, stay_apart, enough = self.ids, self.endings, self.stay_apart, 4 * self.window
-        text, last = "", [""]  # last[i]: the piece that ends at boundary i of text
-        for c in characters:
-            text += c
-            start = len(text) - 1
-            piece = c
-            while start >= 0 and piece in endings:
-                if piece in ids and stay_apart(last[start], piece):
-                    break
-                start -= 1
-                piece = text[start:]
-            else:
-                piece = c
-            last.append(piece)
-            if len(text) >= enough:
+    def _extend(self, text: str, last: list[str], done: int) -> None:
+        """Find the last pieces of the boundaries after ``done``; they start as single characters."""
+        stay_apart = self.stay_apart
+        for end, piece in self.longer.iter(text, max(0, done - self.window)):
+            if end >= done and stay_apart(last[end + 1 - len(piece)], piece):
+                last[end + 1] = piece
+
+    def stream(self, chunks: Iterable[str]) -> Iterator[int]:
+        """Yield ids while reading; keeps no more than a chunk and a few windows of text."""
+        text, last, done = "", [""], 0  # last[i]: the piece that ends at boundary i of text
+        for chunk in chunks:
+            text += chunk
+            last.extend(chunk)
+            self._extend(text, last, done)
+            if len(text) >= 4 * self.window:
                 meeting = self._meeting(last)
-                if meeting:
-                    yield from self._path(last, meeting)
-                    text, last = text[meeting:], last[meeting:]
-        yield from self._path(last, len(text))
+                yield from self._path(last, meeting)
+                text, last = text[meeting:], last[meeting:]
+            done = len(text)
+        yield from self._path(last, done)
 
     def _meeting(self, last: list[str]) -> int:
         """The boundary that the paths from all boundaries in the window have in common."""
@@ -119,14 +162,12 @@ class PieceCodec:
     def encode(self, text: str | None) -> np.ndarray | None:
         if text is None:
             return None
-        text = self.library.normalize(text)
-        if self.words is None:
-            return np.fromiter(self.stream(text), dtype=np.int32)
+        text, block = self.library.normalize(text), 64 * self.window
         found, known = [], self.known
-        for word in self.words.findall(text):
+        for word in [text] if self.words is None else self.words.findall(text):
             ids = known.get(word)
             if ids is None:
-                ids = np.fromiter(self.stream(word), dtype=np.int32).tobytes()
+                ids = array("i", self.stream(word[i : i + block] for i in range(0, len(word), block))).tobytes()
                 if len(known) >= REMEMBERED:
                     known.clear()
                 if len(word) <= 4 * self.window:
@@ -159,6 +200,11 @@ def _codec(shared) -> PieceCodec:
     return _codecs[key]
 
 
+def _whole(ids: np.ndarray) -> list[int]:
+    """Ids as integers; missing ones become -1, which no model has."""
+    return ids.tolist() if ids.dtype.kind == "i" else [-1 if pd.isna(i) else int(i) for i in ids]
+
+
 def encoder(spark: SparkSession, model: bytes):
     """Function of a text column that gives its ids; null stays null, empty gives none."""
     shared = spark.sparkContext.broadcast(model)
@@ -180,7 +226,7 @@ def decoder(spark: SparkSession, model: bytes):
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        return pd.Series([None if x is None else _codec(shared).decode([-1 if i is None or i != i else int(i) for i in x.tolist()]) for x in ids], dtype=object)
+        return pd.Series([None if x is None else _codec(shared).decode(_whole(x)) for x in ids], dtype=object)
 
     return decode
 
