@@ -25,7 +25,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoguard.llm.storage import table
@@ -35,7 +35,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 # Letters, or other characters, after word marks. Superscript digits aren't letters.
 _WORD = re.compile(rf"{MARK}*(?:[^\W\d_¹²³]+|(?:[^\w{MARK}]|[\d_¹²³])+)|{MARK}+")
 # Words remembered by each Python worker before it starts afresh.
-REMEMBERED = 250_000
+REMEMBERED = 400_000
+# Texts whose ids are handed back to Spark together.
+ROWS_AT_ONCE = 256
 
 
 class PieceCodec:
@@ -53,7 +55,7 @@ class PieceCodec:
         self.longer = ahocorasick.Automaton()
         for p in self.ids:
             if len(p) > 1:
-                self.longer.add_word(p, p)
+                self.longer.add_word(p, (p, 1 - len(p)))
         self.longer.make_automaton()
         bytes_of = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.fallback = bytes_of if all(map(sp.is_byte, bytes_of)) else None
@@ -125,9 +127,10 @@ class PieceCodec:
     def _extend(self, text: str, last: list[str], done: int) -> None:
         """Find the last pieces of the boundaries after ``done``; they start as single characters."""
         stay_apart = self.stay_apart
-        for end, piece in self.longer.iter(text, max(0, done - self.window)):
-            if end >= done and stay_apart(last[end + 1 - len(piece)], piece):
+        for end, (piece, start) in self.longer.iter(text, max(0, done - self.window)):
+            if end >= done and stay_apart(last[end + start], piece):
                 last[end + 1] = piece
+                done = end + 1  # no other piece can end here
 
     def stream(self, chunks: Iterable[str]) -> Iterator[int]:
         """Yield ids while reading; keeps no more than a chunk and a few windows of text."""
@@ -153,25 +156,34 @@ class PieceCodec:
         return ends.pop()
 
     def _path(self, last: list[str], end: int) -> list[int]:
-        pieces = []
+        pieces, ids = [], self.ids
         while end > 0:
-            pieces.append(last[end])
-            end -= len(last[end])
-        return [i for p in reversed(pieces) for i in self._ids(p)]
+            piece = last[end]
+            pieces.append(piece)
+            end -= len(piece)
+        pieces.reverse()
+        try:
+            return [ids[p] for p in pieces]
+        except KeyError:
+            return [i for p in pieces for i in self._ids(p)]
 
     def encode(self, text: str | None) -> np.ndarray | None:
         if text is None:
             return None
-        text, block = self.library.normalize(text), 64 * self.window
+        text, block = self.library.normalize(text), 8 * self.window
         found, known = [], self.known
         for word in [text] if self.words is None else self.words.findall(text):
             ids = known.get(word)
             if ids is None:
-                ids = array("i", self.stream(word[i : i + block] for i in range(0, len(word), block))).tobytes()
+                if len(word) > block:
+                    found.append(array("i", self.stream(word[i : i + block] for i in range(0, len(word), block))).tobytes())
+                    continue
+                last = ["", *word]
+                self._extend(word, last, 0)
+                ids = array("i", self._path(last, len(word))).tobytes()
                 if len(known) >= REMEMBERED:
                     known.clear()
-                if len(word) <= 4 * self.window:
-                    known[word] = ids
+                known[word] = ids
             found.append(ids)
         return np.frombuffer(b"".join(found), dtype=np.int32)
 
@@ -206,12 +218,22 @@ def _whole(ids: np.ndarray) -> list[int]:
 
 
 def encoder(spark: SparkSession, model: bytes):
-    """Function of a text column that gives its ids; null stays null, empty gives none."""
+    """Function of a text column that gives (ids, restored).
+
+    ``restored`` tells whether decoding the ids gives the text back. Both are null for
+    a null text; an empty text has no ids.
+    """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([_codec(shared).encode(t) for t in texts], dtype=object)
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(shared)
+        for texts in batches:
+            for at in range(0, len(texts), ROWS_AT_ONCE):
+                part = texts.iloc[at : at + ROWS_AT_ONCE]
+                ids = [codec.encode(t) for t in part]
+                same = [None if t is None else codec.decode(x.tolist()) == t for t, x in zip(part, ids, strict=True)]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": pd.Series(same, dtype=object)})
 
     return encode
 
@@ -236,13 +258,9 @@ def with_pieces(docs: DataFrame, model: bytes) -> DataFrame:
 
     Columns with these names are replaced. For a null text all three are null.
     """
-    spark = docs.sparkSession
-    ids: Column = F.col("ids")
-    return (
-        docs.withColumn("ids", encoder(spark, model)("text"))
-        .withColumn("n_ids", F.when(ids.isNotNull(), F.size(ids).cast("long")))
-        .withColumn("restored", decoder(spark, model)("ids") == F.col("text"))
-    )
+    coded = docs.withColumn("ids", encoder(docs.sparkSession, model)("text"))
+    coded = coded.withColumns({"ids": F.col("ids.ids"), "restored": F.col("ids.restored")})
+    return coded.withColumn("n_ids", F.when(F.col("ids").isNotNull(), F.size("ids").cast("long")))
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
