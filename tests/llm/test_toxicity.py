@@ -16,7 +16,7 @@ def test_pairs_count_together(frame):
         filler = " ".join(rng.choice(["river", "table", "window", "garden", "music"]) for _ in range(8))
         rows.append((i, f"{filler} {'zorblax ' * a}{filler} {'quimfen' * b}", int(a and b), "x"))
     docs = frame(rows, "doc_id long, text string, toxic int, score string")
-    found = score_toxicity(docs, fit_toxicity_model(docs.where("doc_id % 2 = 0")), threshold=0.5).where("doc_id % 2 = 1")
+    found = score_toxicity(docs, fit_toxicity_model(docs, docs.where("doc_id % 2 = 0")), threshold=0.5).where("doc_id % 2 = 1")
     assert found.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0] > 0.97
 
 
@@ -24,9 +24,9 @@ def test_odd_rows_and_missing_labels(frame):
     rows = [(1, None, 1), (2, "", 0), (3, "a b", None), (4, "word " * 40_000, 0)]
     docs = frame(rows, "doc_id long, text string, toxic int")
     for learned in (docs, docs.where("false")):
-        got = score_toxicity(docs, fit_toxicity_model(learned)).collect()
+        got = score_toxicity(docs, fit_toxicity_model(docs, learned)).collect()
         assert len(got) == 4 and all(0 <= r["score"] < 0.7 and r["predicted"] == 0 for r in got)
-    assert score_toxicity(docs.where("false"), fit_toxicity_model(docs)).count() == 0
+    assert score_toxicity(docs.where("false"), fit_toxicity_model(docs, docs)).count() == 0
 
 
 def test_held_out_documents(spark, data_root):

@@ -110,18 +110,20 @@ def _fit(x: np.ndarray, y: np.ndarray, factors: int, rounds: int, decay: float)
 
 
 def fit_toxicity_model(
-    docs: DataFrame, *, texts_per_label: int = 3000, most_terms: int = 256, factors: int = 6
+    docs: DataFrame, labels: DataFrame, *, texts_per_label: int = 3000, most_terms: int = 256, factors: int = 6
 ) -> ToxicityModel:
-    """Learn from the columns ``text`` and ``toxic`` (0 or 1) of ``docs``.
+    """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) calls 0 or 1.
 
-    About ``texts_per_label`` texts of each label are used, picked by a hash of the
-    text. Rows with a null in either column teach nothing; if a label has no texts,
-    every text gets the score of the other.
+    About ``texts_per_label`` documents of each label are used, picked by a hash of
+    their ids; so few ids can be sent to every task. Rows with a null teach nothing. If
+    a label has no texts, every text gets the score of the other.
     """
-    labeled = docs.select("text", F.col("toxic").cast("int").alias("toxic")).where("text IS NOT NULL AND toxic IN (0, 1)")
-    sizes = dict(map(tuple, labeled.groupBy("toxic").count().collect()))
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    sizes = dict(map(tuple, labels.groupBy("toxic").count().collect()))
     share = F.when(F.col("toxic") == 1, texts_per_label / sizes.get(1, 1)).otherwise(texts_per_label / sizes.get(0, 1))
-    sample = stored(labeled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003), "toxicity")
+    picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL")
+    sample = stored(texts.join(F.broadcast(picked), "doc_id").select("text", "toxic"), "toxicity")
 
     @F.pandas_udf("binary")
     def distinct_terms(texts: pd.Series) -> pd.Series:
@@ -164,6 +166,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, threshold: float =
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a third of the labels is kept from learning."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", is_held_out(1, 3))
-    labels = table(spark, data_dir, "labels").select("doc_id", "toxic").withColumn("held_out", is_held_out(1, 3))
-    learned = docs.join(labels.where("NOT held_out").select("doc_id", "toxic"), "doc_id")
-    return score_toxicity(docs, fit_toxicity_model(learned)).select("doc_id", "held_out", "score", "predicted")
+    labels = table(spark, data_dir, "labels").where(~is_held_out(1, 3))
+    return score_toxicity(docs, fit_toxicity_model(docs, labels)).select("doc_id", "held_out", "score", "predicted")
