@@ -20,11 +20,10 @@ def test_split_size_is_exact_and_stable(spark, small_dir):
     assert a == b
 
 
-def test_split_with_copies_and_small_fetch_limit(spark, monkeypatch):
+def test_split_with_copies(spark):
     # Many identical rows: only how many copies go to test matters.
     rows = [("same", 1.0)] * 500 + [(f"k{i}", float(i)) for i in range(1500)]
     df = spark.createDataFrame(rows, "id string, x double").repartition(7)
-    monkeypatch.setattr(S, "FETCH_LIMIT", 10)
     out = S.assign_split(df, test_fraction="0.2", seed=3)
     counts = dict(out.groupBy("split").count().collect())
     assert counts["test"] == 400
@@ -33,8 +32,7 @@ def test_split_with_copies_and_small_fetch_limit(spark, monkeypatch):
     assert sorted(tuple(r) for r in out.drop("split").collect()) == sorted(rows)
 
 
-def test_kth_key_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(S, "FETCH_LIMIT", 3)
+def test_kth_key_brute_force(spark):
     df = S.with_order_keys(spark.range(0, 300).withColumn("v", F.col("id") % 7), seed=11)
     keys = sorted(tuple(r) for r in df.select(S.HASH_COL, S.POS_COL).collect())
     for k in (0, 1, 57, 150, 299):

@@ -2,8 +2,9 @@
 
 A payload is decoded as UTF-8 and parsed once into ``map<string, variant>``,
 which keeps every key (nested values included) and tells a JSON string from a
-JSON number. Anything that is not a JSON object parses to null. Bare ``NaN``
-and ``Infinity`` tokens are read as numbers.
+JSON number. Anything that is not exactly one JSON object parses to null. Bare
+``NaN`` and ``Infinity`` tokens are read as numbers. Of a repeated key the last
+value counts.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 
 # Text that counts as a number: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent.
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-PAYLOAD_MAP_TYPE = "map<string,variant>"
+PAYLOAD_LIST_TYPE = "array<map<string,variant>>"
+END_KEY = "#end"
 
 
 def payload_text(payload: Column) -> Column:
@@ -24,9 +26,24 @@ def payload_text(payload: Column) -> Column:
 
 
 def payload_map(payload: Column) -> Column:
-    """The payload as a key-to-variant map; null unless it is a UTF-8 JSON object."""
+    """The payload as a key-to-variant map; null unless it is a UTF-8 JSON object.
+
+    The parser stops after the first value of a text, so the payload is read as the
+    first of two list items; anything after the object then breaks the list.
+    """
     raw = payload.cast("string")
-    return F.when(F.is_valid_utf8(raw), F.from_json(raw, PAYLOAD_MAP_TYPE))
+    closed = F.concat(F.lit("["), raw, F.lit(f',{{"{END_KEY}":0}}]'))
+    items = F.from_json(closed, PAYLOAD_LIST_TYPE, {"allowSingleQuotes": "false"})
+    alone = (F.size(items) == 2) & (F.map_keys(F.get(items, F.lit(1))) == F.array(F.lit(END_KEY)))
+    return F.when(F.is_valid_utf8(raw) & alone, _last_of_each_key(F.get(items, F.lit(0))))
+
+
+def _last_of_each_key(m: Column) -> Column:
+    keys = F.map_keys(m)
+    last = F.filter(
+        F.map_entries(m), lambda e, i: ~F.exists(F.slice(keys, i + 2, F.size(keys)), lambda k: k == e["key"])
+    )
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(m)
 
 
 def variant_kind(v: Column) -> Column:
@@ -55,19 +72,18 @@ def variant_integer(v: Column) -> Column:
     return F.when(whole, x.cast("int"))
 
 
-def field(m: Column, key: str) -> Column:
-    return m.getItem(key)
-
-
 def has_key(m: Column, key: str) -> Column:
     return F.map_contains_key(m, F.lit(key))
 
 
-def with_key(m: Column, key: str, value: Column) -> Column:
-    """The map with ``key`` set to the string ``value``, replacing any old one."""
-    kept = F.map_filter(m, lambda k, _v: k != F.lit(key))
-    return F.map_concat(kept, F.create_map(F.lit(key), value.cast("variant")))
-
+def json_with_key(payload: Column, m: Column, key: str, value: Column) -> Column:
+    """The JSON object with ``key`` set to the string ``value``, replacing any old one.
 
-def map_to_json(m: Column) -> Column:
-    return F.to_json(m)
+    ``m`` is the payload's map. An object without the key is kept as it was written, so
+    that no number or token in it changes its form.
+    """
+    written = F.regexp_replace(payload_text(payload), r"\}\s*\z", "")
+    added = F.concat(written, F.when(F.size(m) > 0, ",").otherwise(""), F.lit(f'"{key}":"'), value, F.lit('"}'))
+    others = F.map_filter(m, lambda k, _v: k != F.lit(key))
+    replaced = F.to_json(F.map_concat(others, F.create_map(F.lit(key), value.cast("variant"))))
+    return F.when(has_key(m, key), replaced).otherwise(added)

@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from thermoguard.functions.bands import LOCATION_CODES, location_code
 from thermoguard.functions.payload import (
     has_key,
+    json_with_key,
     payload_map,
     payload_text,
     variant_integer,
     variant_number,
     variant_string,
-    with_key,
 )
 from thermoguard.operators.model import LinearModel, is_finite, prediction_text, route_of
 
@@ -141,7 +141,7 @@ def routed(messages: DataFrame, model: LinearModel) -> DataFrame:
         "reason",
         F.when(~is_reject, text).alias("prediction"),
         F.when(is_reject, payload_text(F.col("payload")))
-        .otherwise(F.to_json(with_key(F.col("_m"), PREDICTION_KEY, text)))
+        .otherwise(json_with_key(F.col("payload"), F.col("_m"), PREDICTION_KEY, text))
         .alias("payload"),
     )
 
@@ -152,7 +152,3 @@ def rejects(messages: DataFrame) -> DataFrame:
     return j.where(F.col("reason").isNotNull()).select(
         "msg_offset", "reason", payload_text(F.col("payload")).alias("payload")
     )
-
-
-def with_prediction_text(df: DataFrame, predicted: str = "predicted", out: str = "prediction") -> DataFrame:
-    return df.withColumn(out, prediction_text(F.col(predicted)))

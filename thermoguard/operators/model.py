@@ -143,29 +143,24 @@ def scale_of(sd: Column, lo: Column, hi: Column) -> Column:
 def scaler_fit(df: DataFrame, out_in: str = "out_in") -> DataFrame:
     """Center and scale per feature; the job fails if a location value is invalid."""
     m = fit_moments(df, out_in)
-    checked = m.withColumn(
-        "ok",
-        F.when(
-            F.col("n_bad_location") > 0,
-            F.raise_error(
-                F.concat(
-                    F.lit("cannot fit: "),
-                    F.col("n_bad_location").cast("string"),
-                    F.lit(" rows have an out_in value other than In or Out"),
-                )
-            ),
-        ),
-    )
+    # The error is part of the value, so that no unused column can be dropped with it.
+    refused = F.raise_error(
+        F.concat(
+            F.lit("cannot fit: "),
+            F.col("n_bad_location").cast("string"),
+            F.lit(" rows have an out_in value other than In or Out"),
+        )
+    ).cast("double")
     rows = []
     for i, t in enumerate(FEATURE_TERMS):
         rows.append(
             F.struct(
                 F.lit(t).alias("feature"),
-                F.col(f"mean_{i}").alias("center"),
+                F.when(F.col("n_bad_location") > 0, refused).otherwise(F.col(f"mean_{i}")).alias("center"),
                 scale_of(F.col(f"sd_{i}"), F.col(f"min_{i}"), F.col(f"max_{i}")).alias("scale"),
             )
         )
-    return checked.select(F.col("ok"), F.explode(F.array(*rows)).alias("r")).select("r.*")
+    return m.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
 def class_weights(df: DataFrame, label: str = "label") -> DataFrame:

@@ -36,9 +36,12 @@ def temperature_moments(raw: DataFrame, col: str = "temp") -> DataFrame:
     """One row: row counts, mean, population deviation after filling, range.
 
     The deviation after mean filling equals the present values' sum of squared
-    deviations divided by the number of rows, since filled rows add nothing.
+    deviations divided by the number of rows, since filled rows add nothing. A
+    column with one value has exactly that mean and deviation 0, which sums of
+    doubles over several partitions would miss.
     """
     x = present(F.col(col))
+    constant = F.col("min_temp") == F.col("max_temp")
     return raw.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(x).alias("n_present"),
@@ -50,8 +53,10 @@ def temperature_moments(raw: DataFrame, col: str = "temp") -> DataFrame:
         "n_rows",
         (F.col("n_rows") - F.col("n_present")).alias("n_missing"),
         "n_present",
-        "mean",
-        F.sqrt(F.col("var_present") * F.col("n_present") / F.col("n_rows")).alias("deviation"),
+        F.when(constant, F.col("min_temp")).otherwise(F.col("mean")).alias("mean"),
+        F.when(constant, F.lit(0.0))
+        .otherwise(F.sqrt(F.col("var_present") * F.col("n_present") / F.col("n_rows")))
+        .alias("deviation"),
         "min_temp",
         "max_temp",
     )

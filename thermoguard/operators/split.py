@@ -4,16 +4,14 @@ Each row gets an order key: a seeded 64-bit hash of its content, then its scan
 position to tell identical rows apart. The test side is the ``ceil(n * f)``
 rows with the smallest keys. The cut is found by radix selection: a histogram
 of the next 16 key bits over the rows still in question (an aggregation with at
-most 65,536 groups, combined map-side), narrowing until the remaining rows are
-few enough to fetch. At 10^12 rows that takes three or four light passes, and
+most 65,536 groups, combined map-side), narrowing until one row is left. At 10^12 rows that takes three or four light passes, and
 no step sends the table, or any hot group of identical rows, to one task.
 
 Identical rows share a hash, so the scan position decides among them only
 which copies go to test, never how many; the split is therefore the same
 multiset of rows on every run over the same input.
 
-When histogram passes are needed (more rows than FETCH_LIMIT), the two key
-columns (16 bytes a row) are computed in one scan and stored in a fresh folder
+The two key columns (16 bytes a row) are computed in one scan and stored in a fresh folder
 of the session's shared checkpoint directory; the passes read that narrow
 table instead of re-reading and re-hashing every column of the input, and the
 final pass recomputes the same keys on the input scan to label each row.
@@ -33,8 +31,6 @@ HASH_COL = "_split_hash"
 POS_COL = "_split_pos"
 DIGIT_BITS = 16
 DIGITS_PER_KEY = 64 // DIGIT_BITS
-# Fetch the remaining candidate keys once at most this many rows are left.
-FETCH_LIMIT = 200_000
 
 
 def with_order_keys(df: DataFrame, seed: int = 42) -> DataFrame:
@@ -70,9 +66,8 @@ def kth_key(df: DataFrame, keys: list[str], k: int, n: int) -> tuple[int, ...] |
     remaining, in_range = k, n
     for key in keys:
         for level in range(DIGITS_PER_KEY):
-            if in_range <= FETCH_LIMIT:
-                rows = sorted(tuple(r) for r in df.where(cond).select(*keys).collect())
-                return rows[remaining]
+            if in_range == 1:
+                return tuple(df.where(cond).select(*keys).first())
             digit = _digit(F.col(key), level)
             hist = sorted(
                 (r["d"], r["count"]) for r in df.where(cond).groupBy(digit.alias("d")).count().collect()
@@ -85,8 +80,7 @@ def kth_key(df: DataFrame, keys: list[str], k: int, n: int) -> tuple[int, ...] |
             remaining -= before
             in_range = c
             cond = cond & (digit == F.lit(d))
-    rows = sorted(tuple(r) for r in df.where(cond).select(*keys).collect())
-    return rows[remaining]
+    return tuple(df.where(cond).select(*keys).first())
 
 
 def _less_than(keys: list[str], threshold: tuple[int, ...]) -> Column:
@@ -119,12 +113,9 @@ def assign_split(
     keys = [HASH_COL, POS_COL]
     n = df.count()
     k = test_size(n, test_fraction)
-    source = keyed
-    if n > FETCH_LIMIT:
-        keys_dir = f"{new_run_dir(df.sparkSession, 'split_keys')}/keys"
-        keyed.select(*keys).write.parquet(keys_dir)
-        source = df.sparkSession.read.parquet(keys_dir)
-    threshold = kth_key(source, keys, k, n)
+    keys_dir = f"{new_run_dir(df.sparkSession, 'split_keys')}/keys"
+    keyed.select(*keys).write.parquet(keys_dir)
+    threshold = kth_key(df.sparkSession.read.parquet(keys_dir), keys, k, n)
     is_test = F.lit(True) if threshold is None else _less_than(keys, threshold)
     return keyed.withColumn(
         split_col, F.when(is_test, F.lit("test")).otherwise(F.lit("train"))

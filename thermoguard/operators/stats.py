@@ -86,9 +86,10 @@ def labeled_consistency_check(labeled: DataFrame) -> DataFrame:
     z = F.col("temp")
     expected_label = F.when((z < 0) | (z > 2), F.lit(0)).otherwise(F.lit(1))
     expected_category = band_code(z)
-    usable_z = z.isNotNull() & ~F.isnan(z) & (F.abs(z) != F.lit(float("inf")))
-    label_bad = usable_z & F.col("label").isNotNull() & (F.col("label") != expected_label)
-    category_bad = usable_z & F.col("category").isNotNull() & (F.col("category") != expected_category)
+    known_z = z.isNotNull() & ~F.isnan(z)
+    usable_z = known_z & (F.abs(z) != F.lit(float("inf")))
+    label_bad = known_z & F.col("label").isNotNull() & (F.col("label") != expected_label)
+    category_bad = known_z & F.col("category").isNotNull() & (F.col("category") != expected_category)
     location_bad = ~is_valid_location(F.col("out_in"))
     missing = ~usable_z | F.col("category").isNull() | F.col("label").isNull()
     flags = {

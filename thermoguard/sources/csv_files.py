@@ -53,6 +53,9 @@ COLUMN_NAMES = {"out/in": "out_in"}
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# What the reader gives for a quoted empty field, to tell it from a missing one.
+QUOTED_EMPTY = "\u0000empty\u0000"
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -77,7 +80,7 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": QUOTED_EMPTY,
     "mode": "FAILFAST",
 }
 
@@ -189,11 +192,13 @@ def read_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
     for k, v in READ_OPTIONS.items():
         reader = reader.option(k, v)
     try:
-        return reader.csv(path)
+        rows = reader.csv(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             raise MissingInputError(f"labeled table not found at {path}") from err
         raise
+    texts = [c for c, t in rows.dtypes if t == "string"]
+    return rows.withColumns({c: F.when(F.col(c) == QUOTED_EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
 # Reference SQL (DuckDB): a CSV round trip of the labeled table gives back

@@ -36,10 +36,12 @@ OFFSETS_PER_BATCH = 50_000_000
 def json_object(df: DataFrame, rename: dict[str, str] | None = None) -> Column:
     """One JSON object text per row holding every column of ``df``.
 
-    ``rename`` maps column names to the keys they take in the object.
+    ``rename`` maps column names to the keys they take in the object. JSON has no
+    NaN; it is written as null.
     """
     rename = rename or {}
-    fields = [F.col(f"`{c}`").alias(rename.get(c, c)) for c in df.columns]
+    values = {c: F.nanvl(F.col(f"`{c}`"), F.lit(None)) if t in ("double", "float") else F.col(f"`{c}`") for c, t in df.dtypes}
+    fields = [value.alias(rename.get(c, c)) for c, value in values.items()]
     return F.to_json(F.struct(*fields), JSON_OPTIONS)
 
 

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from thermoguard.workspace import new_run_dir
 
@@ -92,6 +93,6 @@ def drain(query: StreamingQuery) -> None:
         raise err
 
 
-def read_output(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The committed contents of a streaming job's output folder."""
-    return spark.read.parquet(paths.output)
+def read_output(spark: SparkSession, paths: StreamPaths, schema: StructType) -> DataFrame:
+    """The committed contents of a streaming job's output folder, which may hold no rows yet."""
+    return spark.read.schema(schema).parquet(paths.output)
