@@ -34,8 +34,8 @@ MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # Letters, or other characters, after word marks. Superscript digits aren't letters.
 _WORD = re.compile(rf"{MARK}*(?:[^\W\d_¹²³]+|(?:[^\w{MARK}]|[\d_¹²³])+)|{MARK}+")
-# Words remembered by each Python worker before it starts afresh.
-REMEMBERED = 400_000
+# Words remembered by a task before it starts afresh.
+REMEMBERED = 120_000
 # Texts whose ids are handed back to Spark together.
 ROWS_AT_ONCE = 256
 
@@ -201,17 +201,6 @@ def read_model(path: str | None = None) -> bytes:
         return f.read()
 
 
-_codecs: dict[int, PieceCodec] = {}
-
-
-def _codec(shared) -> PieceCodec:
-    """One codec for each model in a Python worker, kept from task to task."""
-    key = hash(shared.value)
-    if key not in _codecs:
-        _codecs[key] = PieceCodec(shared.value)
-    return _codecs[key]
-
-
 def _whole(ids: np.ndarray) -> list[int]:
     """Ids as integers; missing ones become -1, which no model has."""
     return ids.tolist() if ids.dtype.kind == "i" else [-1 if pd.isna(i) else int(i) for i in ids]
@@ -227,7 +216,7 @@ def encoder(spark: SparkSession, model: bytes):
 
     @F.pandas_udf("ids array<int>, restored boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = _codec(shared)
+        codec = PieceCodec(shared.value)  # one for each task, so that its words go with it
         for texts in batches:
             for at in range(0, len(texts), ROWS_AT_ONCE):
                 part = texts.iloc[at : at + ROWS_AT_ONCE]
@@ -247,8 +236,10 @@ def decoder(spark: SparkSession, model: bytes):
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        return pd.Series([None if x is None else _codec(shared).decode(_whole(x)) for x in ids], dtype=object)
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        codec = PieceCodec(shared.value)
+        for ids in batches:
+            yield pd.Series([None if x is None else codec.decode(_whole(x)) for x in ids], dtype=object)
 
     return decode
 
