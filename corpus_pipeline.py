@@ -18,33 +18,47 @@ from thermoguard.llm.simhash import near_duplicates
 from thermoguard.llm.storage import stored, table
 
 
+# Rows that Spark hands to Python at once. Its default suits short rows; that many
+# whole documents would fill the memory of small executors.
+DOCUMENTS_PER_BATCH = "1000"
+
+
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", DOCUMENTS_PER_BATCH)
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without letters and texts unlike every language of the corpus."""
+    _small_batches(spark)
     return identify_language(docs, fit_language_model(docs)).where("NOT rejected").select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest doc_id of each group of near-duplicates."""
+    _small_batches(spark)
     others = near_duplicates(docs).where("doc_id > component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut benchmark passages out; drop documents that mostly consist of them."""
+    _small_batches(spark)
     return _measured(remove_passages(docs, table(spark, data_dir, "benchmark")))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials by a placeholder."""
+    _small_batches(spark)
     return _measured(remove_secrets(docs))
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the piece ids of each text and their number."""
+    _small_batches(spark)
     return with_pieces(docs, read_model()).drop("restored")
 
 
