@@ -18,13 +18,13 @@ from thermoguard.llm.simhash import near_duplicates
 from thermoguard.llm.storage import stored, table
 
 
-# Rows that Spark hands to Python at once. Its default suits short rows; that many
-# whole documents would fill the memory of small executors.
-DOCUMENTS_PER_BATCH = "1000"
+# Bytes of documents that Spark hands to Python at once. By default it counts rows
+# alone, and whole documents may be long: that many would fill a small executor.
+BYTES_PER_BATCH = 4 * 1024 * 1024
 
 
 def _small_batches(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", DOCUMENTS_PER_BATCH)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_PER_BATCH))
 
 
 def _measured(docs: DataFrame) -> DataFrame:
