@@ -77,8 +77,21 @@ def test_read_export_files(spark):
     for name, lines in FILES.items():
         with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as fh:
             fh.write("\n".join(lines) + "\n")
-    got = sorted((tuple(r) for r in C.read_export_files(spark, f"{folder}/b.csv").collect()), key=repr)
-    assert got == [("s1", "roof", "09-12-2026 10:00", 19.25, "Out"), ("s2", "cellar", "09-12-2026 10:01", None, "In")]
+    got = sorted((tuple(r) for r in C.read_export_files(spark, folder).collect()), key=repr)
+    assert got == plain_parse()
+
+
+def test_audit_counts_broken_lines(spark):
+    # Lines made up for this test, with faults of each kind.
+    files = {
+        "a.csv": ["\ufeffid,room_id,noted_date,temp,out/in\r", "1,r,d,20.5,In\r", "\r", '"2,x",r,d,NA,Out\r', "3,r,d,,in\r", "4,r,d,1e999,Out\r", "5,r,d,warm,NA\r", "6,r,d\r", '7,"r,d,1\r'],
+        "b.csv": ["out/in,id", "In,1", ",2", "Out"],
+        "empty.csv": ["id,room_id,noted_date,temp,out/in"],
+    }
+    rows = [(f, i + 1, line) for f, lines in files.items() for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    got = {r[0]: tuple(r)[1:] for r in C.audit_export_files(df).collect()}
+    assert got == {"a.csv": (7, 4, 2, 4, 2), "b.csv": (3, 3, 0, 1, 1), "empty.csv": (0, 0, 0, 0, 0)}
 
 
 def test_export_table_parses_every_line(spark, odd_dir):

@@ -167,7 +167,10 @@ def csv_scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV export files to the labeled table, saved and published."""
-    raw = csv_scan_raw(spark, data_dir)
+    path = f"{new_run_dir(spark, 'prepare_csv_exports')}/raw_readings"
+    parsed = csv_scan_raw(spark, data_dir)
+    parsed.write.parquet(path)  # the moments and the preparation both read it
+    raw = spark.read.schema(parsed.schema).parquet(path)
     stored, _ = prepare_and_save(spark, raw, "prepare_csv_exports")
     return stored
 

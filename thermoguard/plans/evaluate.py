@@ -62,6 +62,7 @@ class Holdout:
     model: M.LinearModel
     predictions: DataFrame
     totals: dict[str, int]
+    folder: str
 
     def counts(self) -> DataFrame:
         """One row: the six pair counts of each side, suffixed _train and _test."""
@@ -101,6 +102,11 @@ class Holdout:
             F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"), "train_accuracy", "test_accuracy"
         )
 
+    def write_reports(self) -> None:
+        """Store the accuracies, confusion matrix, class report and learning curve beside the predictions."""
+        for name in ("accuracy", "confusion", "report", "curve"):
+            getattr(self, name)().coalesce(1).write.parquet(f"{self.folder}/{name}")
+
 
 def evaluate(spark: SparkSession, labeled: DataFrame, job: str = "evaluate_holdout") -> Holdout:
     """Split, fit on the training side, predict every row and store the result."""
@@ -109,10 +115,11 @@ def evaluate(spark: SparkSession, labeled: DataFrame, job: str = "evaluate_holdo
     model = M.fit_logistic(split.where(F.col("split") == "train"), model_id="holdout")
     predicted = model.predict(M.table_features(split))
     out = split.select("id", "temp", "out_in", "category", "label", "split", predicted.alias("predicted"))
-    path = f"{new_run_dir(spark, job)}/predictions"
+    folder = new_run_dir(spark, job)
+    path = f"{folder}/predictions"
     out.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
-    return Holdout(model, stored, side_totals(stored))
+    return Holdout(model, stored, side_totals(stored), folder)
 
 
 def side_totals(predictions: DataFrame) -> dict[str, int]:
@@ -130,8 +137,13 @@ def _holdout(spark: SparkSession, data_dir: str, job: str) -> Holdout:
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labeled row with its side of the split and the hold-out prediction."""
-    return _holdout(spark, data_dir, "evaluate_holdout").predictions
+    """Every labeled row with its side of the split and the hold-out prediction.
+
+    The reports on them are stored in the same run folder.
+    """
+    holdout = _holdout(spark, data_dir, "evaluate_holdout")
+    holdout.write_reports()
+    return holdout.predictions
 
 
 def holdout_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:

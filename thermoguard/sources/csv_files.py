@@ -11,10 +11,14 @@ timestamps keep their microseconds.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from thermoguard.functions.bands import is_valid_location
+from thermoguard.functions.payload import NUMBER_TEXT
 from thermoguard.sources.tables import LABELED_SCHEMA
 
 # Field texts read as missing values, in sorted order (the usual CSV readers'
@@ -42,6 +46,8 @@ MISSING_TOKENS = [
 ]
 
 BYTE_ORDER_MARK = "\ufeff"
+# Put behind a line to count its fields; no text file holds this control character.
+END_OF_LINE = "\u0003"
 
 # Most characters of file names and header lines, together, that are
 # broadcast to every task when lines are matched with their file's header.
@@ -101,14 +107,11 @@ def missing_to_null(text: Column) -> Column:
     return F.when(text.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(text)
 
 
-def parse_export_lines(lines: DataFrame, width: int | None = None) -> DataFrame:
-    """Raw readings (id, room_id, noted_date, temp, out_in) from CSV lines.
+def _with_headers(lines: DataFrame, width: int | None = None) -> DataFrame:
+    """CSV lines with their fields and those of their file's header.
 
-    ``lines`` holds (file_name, line_no, line); line 1 of each file is its
-    header. Quotes and doubled quotes follow the CSV rules, blank lines are
-    skipped, absent trailing fields are null and the missing-value tokens are
-    null in every field. ``width`` is the most fields a line may hold; by
-    default it is the widest header.
+    Adds ``names`` and ``values``, arrays of texts, and ``short``: whether the line has
+    fewer fields than the header. Absent fields are null.
     """
     stripped = _strip(lines.select("file_name", "line_no", "line"))
     headers = stripped.where(F.col("line_no") == 1)
@@ -118,17 +121,20 @@ def parse_export_lines(lines: DataFrame, width: int | None = None) -> DataFrame:
     ).first()
     if width is None:
         width = max(int(stats["width"] or 0), len(RAW_CSV_COLUMNS))
-    schema = ", ".join(f"c{i} string" for i in range(width))
     opts = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "nullValue": "\u0000", "emptyValue": ""}
 
-    def fields(line: Column) -> Column:
-        parsed = F.from_csv(line, schema, opts)
+    def fields(line: Column, width: int) -> Column:
+        parsed = F.from_csv(line, ", ".join(f"c{i} string" for i in range(width)), opts)
         return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
-    header_names = headers.select("file_name", fields(F.col("line")).alias("names"))
-    data = stripped.where((F.col("line_no") > 1) & (F.length("line") > 0)).select(
-        "file_name", "line_no", fields(F.col("line")).alias("values")
-    )
+    def n_fields(line: Column) -> Column:
+        """Where a mark put behind the line ends up; an open quote takes it into the last field."""
+        marked = fields(F.concat(line, F.lit("," + END_OF_LINE)), width + 1)
+        own = F.array_position(marked, F.lit(END_OF_LINE)) - 1
+        joined = F.array_position(F.transform(marked, lambda x: F.coalesce(x.contains(END_OF_LINE), F.lit(False))), F.lit(True))
+        return F.when(own >= 0, own).when(joined > 0, joined).otherwise(width + 1)
+
+    header_names = headers.select("file_name", fields(F.col("line"), width).alias("names"), n_fields(F.col("line")).alias("n_names"))
     # Headers are one row per file. While their text stays under
     # HEADER_BROADCAST_CHARS they are broadcast, so the lines never shuffle and
     # a file holding most of the lines is parsed by as many tasks as its lines
@@ -137,41 +143,81 @@ def parse_export_lines(lines: DataFrame, width: int | None = None) -> DataFrame:
     # one header row).
     if (stats["header_chars"] or 0) <= HEADER_BROADCAST_CHARS:
         header_names = F.broadcast(header_names)
-    joined = data.join(header_names, "file_name", "inner")
-    out = []
-    for name in RAW_CSV_COLUMNS:
-        pos = F.array_position(F.col("names"), F.lit(name))
-        value = F.when(pos > 0, F.element_at(F.col("values"), pos.cast("int")))
-        value = missing_to_null(value)
-        if name == "temp":
-            value = value.try_cast("double")
-        out.append(value.alias(COLUMN_NAMES.get(name, name)))
-    return joined.select(*out)
+    values = stripped.withColumn("values", fields(F.col("line"), width)).withColumn("n_values", n_fields(F.col("line")))
+    return values.join(header_names, "file_name").withColumn("short", F.col("n_values") < F.col("n_names"))
+
+
+def _field(name: str) -> Column:
+    """The text of a named field; null when it is absent or a missing-value token."""
+    pos = F.array_position(F.col("names"), F.lit(name))
+    return missing_to_null(F.when(pos > 0, F.element_at(F.col("values"), pos.cast("int"))))
+
+
+IS_DATA = "line_no > 1 AND length(line) > 0"
+
+
+def export_texts(lines: DataFrame, width: int | None = None) -> DataFrame:
+    """The columns of raw readings as texts, from CSV lines (see ``parse_export_lines``)."""
+    fields = [_field(name).alias(COLUMN_NAMES.get(name, name)) for name in RAW_CSV_COLUMNS]
+    return _with_headers(lines, width).where(IS_DATA).select(*fields)
+
+
+def parse_export_lines(lines: DataFrame, width: int | None = None) -> DataFrame:
+    """Raw readings (id, room_id, noted_date, temp, out_in) from CSV lines.
+
+    ``lines`` holds (file_name, line_no, line); line 1 of each file is its
+    header. Quotes and doubled quotes follow the CSV rules, blank lines are
+    skipped, absent trailing fields are null and the missing-value tokens are
+    null in every field. ``width`` is the most fields a line may hold; by
+    default it is the widest header.
+    """
+    return export_texts(lines, width).withColumn("temp", F.col("temp").try_cast("double"))
+
+
+def finite_number(text: Column) -> Column:
+    """The number that a text writes in plain or exponent form, or null."""
+    number = F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def audit_export_files(lines: DataFrame) -> DataFrame:
+    """Per file: data lines, and how many have unusable temperatures or locations or are cut off.
+
+    Files without data lines have only zeros.
+    """
+    temp, location = _field("temp"), _field("out/in")
+    faults = {
+        "n_rows": F.lit(True),
+        "missing_temp": temp.isNull(),
+        "bad_temp": temp.isNotNull() & finite_number(temp).isNull(),
+        "bad_location": ~F.coalesce(is_valid_location(location), F.lit(False)),
+        "short_rows": F.col("short"),
+    }
+    return _with_headers(lines).groupBy("file_name").agg(
+        *[F.count(F.when(F.expr(IS_DATA) & fault, 1)).alias(name) for name, fault in faults.items()]
+    )
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw readings from a folder of CSV export files, read by Spark's file reader.
+    """Raw readings from a folder of CSV export files, each with a header of its own.
 
-    All fields are read as text so that every missing-value token can be
+    Files with the same header are read together; there are as many reads as there are
+    different headers. Fields are read as text, so that every missing-value token can be
     nulled; temp is then cast to a double.
     """
-    df = (
-        spark.read.option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("inferSchema", "false")
-        .option("nullValue", "\u0000")
-        .csv(path)
-    )
-    cols = []
-    for name in RAW_CSV_COLUMNS:
-        value = missing_to_null(F.col(f"`{name}`")) if name in df.columns else F.lit(None).cast("string")
-        if name == "temp":
-            value = value.try_cast("double")
-        cols.append(value.alias(COLUMN_NAMES.get(name, name)))
-    return df.select(*cols)
+    # Row ids grow along a file, so its first line has the smallest.
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row"))
+    first = lines.groupBy("file").agg(F.min_by("value", F.struct("row")).alias("header"))
+    parts = []
+    for files in first.groupBy("header").agg(F.collect_list("file").alias("files")).collect():
+        df = spark.read.options(header=True, quote='"', escape='"', nullValue="\u0000").csv(files["files"])
+        names = {c.removeprefix(BYTE_ORDER_MARK): c for c in df.columns}
+        cols = []
+        for name in RAW_CSV_COLUMNS:
+            value = missing_to_null(F.col(f"`{names[name]}`")) if name in names else F.lit(None).cast("string")
+            cols.append((value.try_cast("double") if name == "temp" else value).alias(COLUMN_NAMES.get(name, name)))
+        parts.append(df.select(*cols))
+    return reduce(DataFrame.unionAll, parts)
 
 
 def write_labeled_csv(df: DataFrame, path: str) -> None:

@@ -16,6 +16,7 @@ LABELED_READINGS = "labeled_readings"
 TOPIC_MESSAGES = "topic_messages"
 ROUTED_MESSAGES = "routed_messages"
 MODEL_PARAMS = "model_params"
+ROUTER_COMMITS = "router_commits"
 
 RAW_SCHEMA = T.StructType(
     [
@@ -65,6 +66,15 @@ MODEL_PARAMS_SCHEMA = T.StructType(
     ]
 )
 
+ROUTER_COMMITS_SCHEMA = T.StructType(
+    [
+        T.StructField("commit_offset", T.LongType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("source_offset", T.LongType()),
+        T.StructField("committed_at", T.TimestampNTZType()),
+    ]
+)
+
 SCHEMAS = {
     RAW_READINGS: RAW_SCHEMA,
     EXPORT_LINES: EXPORT_LINES_SCHEMA,
@@ -72,6 +82,7 @@ SCHEMAS = {
     TOPIC_MESSAGES: MESSAGE_SCHEMA,
     ROUTED_MESSAGES: MESSAGE_SCHEMA,
     MODEL_PARAMS: MODEL_PARAMS_SCHEMA,
+    ROUTER_COMMITS: ROUTER_COMMITS_SCHEMA,
 }
 
 
