@@ -11,7 +11,7 @@ import pytest
 
 from thermoguard.operators import history as H
 from thermoguard.operators import model as M
-from thermoguard.plans import evaluate, history, streams
+from thermoguard.plans import batch, evaluate, history, streams
 from thermoguard.sources.tables import LABELED_READINGS, LABELED_SCHEMA, RAW_READINGS, RAW_SCHEMA, read_table
 
 START = dt.datetime(2026, 3, 1)
@@ -131,3 +131,12 @@ def test_holdout_reports_are_stored_and_agree_with_the_predictions(spark, small_
     accuracy = {r["split"]: r for r in spark.read.parquet(f"{folder}/accuracy").collect()}
     assert accuracy["test"]["accuracy_text"].startswith(f"{share * 100:.2f}")
     assert spark.read.parquet(f"{folder}/report").count() >= 4
+
+
+def test_published_rows_are_messages_the_router_can_read(spark, small_dir):
+    sent = [json.loads(r["value"]) for r in batch.topic_publish(spark, small_dir).collect()]
+    rows = read_table(spark, small_dir, LABELED_READINGS).collect()
+    want = [(*r[:5], r["received_at"].isoformat(timespec="microseconds"), r["label"], r["category"]) for r in rows]
+    keys = ["id", "room_id", "noted_date", "temp", "out/in", "received_at", "label", "category"]
+    assert all(sorted(m) == sorted(keys) for m in sent)
+    assert Counter(tuple(m[k] for k in keys) for m in sent) == Counter(want)

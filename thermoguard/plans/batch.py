@@ -190,7 +190,7 @@ def csv_scan_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labeled row published as one JSON message on the input topic."""
     root = f"{new_run_dir(spark, 'topic_publish')}/topics"
-    publish(_labeled(spark, data_dir), topic=INPUT_TOPIC, root=root)
+    publish(_labeled(spark, data_dir), topic=INPUT_TOPIC, root=root, rename={"out_in": MSG.LOCATION_KEY})
     stored = spark.read.schema(MESSAGE_SCHEMA).parquet(topic_folder(root, INPUT_TOPIC))
     return stored.select("topic", F.col("payload").cast("string").alias("value"))
 
