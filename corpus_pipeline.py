@@ -20,7 +20,7 @@ from thermoguard.llm.storage import stored, table
 
 # Bytes of documents that Spark hands to Python at once. By default it counts rows
 # alone, and whole documents may be long: that many would fill a small executor.
-BYTES_PER_BATCH = 4 * 1024 * 1024
+BYTES_PER_BATCH = 1024 * 1024
 
 
 def _small_batches(spark: SparkSession) -> None:
