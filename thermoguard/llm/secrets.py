@@ -5,8 +5,8 @@ given a value), ``access`` (cloud access key ids) and ``hex`` (long lower-case
 hexadecimal strings). Then a worklist unwraps what is encoded in it: percent
 escapes, Unicode escapes, and base64, whose bytes may be compressed by zlib or
 gzip. Each layer that this gives is scanned and unwrapped in turn, until nothing
-new appears; a layer seen before is not taken up again. What is found in a layer is
-reported at the characters of the original text that it was decoded from.
+new appears; a layer seen before at the same place is not taken up again. What is found
+in a layer is reported at the characters of the original text that it was decoded from.
 """
 
 from __future__ import annotations
@@ -107,16 +107,19 @@ def find_in(text: str | None) -> tuple[set[Span], set[Span]]:
     text = text or ""
     plain = plain_secrets(text)
     decoded: set[Span] = set()
-    seen, work = {text}, [(text, None, None)]
+    seen, work = set(), [(text, None, None)]
     while work:
         layer, starts, ends = work.pop()
         if starts is not None:
             decoded.update((int(starts[a]), kind, int(ends[b - 1])) for a, kind, b in plain_secrets(layer))
         inner = [x for x in (_replaced(layer, _percent(layer)) if "%" in layer else None, _replaced(layer, _escaped(layer)) if "\\" in layer else None) if x]
         for found, a, b in [*inner, *_base64(layer)]:
-            if found not in seen:
-                seen.add(found)
-                work.append((found, a if starts is None else starts[a], b if ends is None else ends[b - 1]))
+            if starts is not None:
+                a, b = starts[a], ends[b - 1]
+            place = found, a.tobytes(), b.tobytes()
+            if place not in seen:
+                seen.add(place)
+                work.append((found, a, b))
     return plain, decoded - plain
 
 
