@@ -30,6 +30,10 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPED = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+# How gzip and zlib streams begin.
+_PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]")
+# Every secret, and every code that hides one, is at least so long and has no other characters.
+_PRINTED = re.compile(rb"[\x20-\x7e]{12,}")
 REPLACEMENT = "<removed>"
 
 Span = tuple[int, int, int]  # start, place in KINDS, exclusive end
@@ -72,34 +76,48 @@ def _escaped(text: str) -> Iterator[tuple[int, int, str, list[int]]]:
         yield m.start(), m.end(), "�" if 0xD800 <= c < 0xE000 else chr(c), [m.start(), m.end()]
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and (data[0] << 8 | data[1]) % 31 == 0:
-        try:
-            return zlib.decompressobj(wbits=47).decompress(data)
-        except zlib.error:
-            return None
-    return None
+def _unpacked(data: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """Contents of the compressed streams in ``data``, also of those in one another, with their places."""
+    seen, work = set(), [(data, None)]
+    while work:
+        packed, place = work.pop()
+        at = 0
+        while m := _PACKED.search(packed, at):
+            at = m.start() + 1
+            stream = zlib.decompressobj(wbits=47)
+            try:
+                content = stream.decompress(memoryview(packed)[m.start() :])
+            except zlib.error:
+                continue
+            end = len(packed) - len(stream.unused_data)
+            if stream.eof:
+                at = end
+            own = place or (m.start(), end)
+            if content and (content, own) not in seen:
+                seen.add((content, own))
+                work.append((content, own))
+                yield *own, content
 
 
 def _base64(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    """Each base64 run that holds text, with the places that its characters come from."""
+    """Printed text in each base64 run, with the places that its characters come from.
+
+    Words, paths and names may join a run at both ends. So it is read from each of its
+    first four characters, one of which is in step with the code, wherever that begins.
+    """
     for m in _BASE64.finditer(text):
         run = m[0].replace("-", "+").replace("_", "/")
-        if len(run) % 4 == 1:
-            continue
-        data = binascii.a2b_base64(run + "=" * (-len(run) % 4))
-        unpacked = _unpacked(data)
-        try:
-            decoded = (data if unpacked is None else unpacked).decode()
-        except UnicodeDecodeError:
-            continue
-        if not decoded or not all(c.isprintable() or c.isspace() for c in decoded):
-            continue
-        if unpacked is not None:
-            yield decoded, np.full(len(decoded), m.start()), np.full(len(decoded), m.end())
-        else:
-            at = np.cumsum([0, *(len(c.encode()) for c in decoded)])
-            yield decoded, m.start() + at[:-1] * 4 // 3, m.start() - (-at[1:] * 4 // 3)
+        for start in range(4):
+            code = run[start : len(run) - ((len(run) - start) % 4 == 1)]
+            data = binascii.a2b_base64(code + "=" * (-len(code) % 4))
+            first = m.start() + start
+            for found in _PRINTED.finditer(data):
+                at = np.arange(found.start(), found.end() + 1)
+                yield found[0].decode(), first + at[:-1] * 4 // 3, first - (-at[1:] * 4 // 3)
+            for a, b, content in _unpacked(data):
+                for found in _PRINTED.finditer(content):
+                    n = len(found[0])
+                    yield found[0].decode(), np.full(n, first + a * 4 // 3), np.full(n, first - (-b * 4 // 3))
 
 
 def find_in(text: str | None) -> tuple[set[Span], set[Span]]:
