@@ -41,6 +41,13 @@ def test_equals_plain_search(frame, monkeypatch, most):
         assert got == plain(docs, length)
 
 
+def test_passages_alike_in_half_of_their_hash(frame):
+    start = "The committee met on Tuesday to talk about the old bridge ov"
+    docs = [(1, start + "060860"), (2, start + "069004")]  # chosen so that the upper 32 bits are equal
+    (second,) = remove_repeats(frame(docs, "doc_id long, text string")).where("doc_id = 2").collect()
+    assert bytes(second["kept"]) == b"9004"
+
+
 def test_no_documents_and_no_id(frame):
     docs = frame([(None, "a" * 99), (1, "a" * 60)], "doc_id long, text string")
     assert {r["doc_id"]: len(r["kept"]) for r in remove_repeats(docs).collect()} == {None: 99, 1: 60}

@@ -59,7 +59,7 @@ def _string_hashes(data: np.ndarray, lengths: tuple[int, ...]) -> list[np.ndarra
 def segments(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     """(pos, n, key, content): runs of ``n`` strings of ``length`` bytes from byte ``pos`` on."""
     if len(text) < length:
-        return tuple(np.zeros(0, dtype=t) for t in (np.int32, np.int32, np.int64, np.int32))
+        return tuple(np.zeros(0, dtype=t) for t in (np.int32, np.int32, np.int64, np.int64))
     short = max(1, length // 2 - 1)
     least, whole = _string_hashes(np.frombuffer(text, dtype=np.uint8), (short, length))
     width, size = length - short + 1, 1
@@ -75,8 +75,8 @@ def segments(text: bytes, length: int) -> tuple[np.ndarray, ...]:
         within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         pos = np.repeat(pos, parts) + within * length
         n = np.diff(np.append(pos, len(least)))
-    content = _mixed(whole[pos] * _FACTOR + whole[pos + n - 1] + n.astype(np.uint64)) >> np.uint64(32)
-    return pos.astype(np.int32), n.astype(np.int32), least[pos].view(np.int64), content.astype(np.uint32).view(np.int32)
+    content = _mixed(whole[pos] * _FACTOR + whole[pos + n - 1] + n.astype(np.uint64))
+    return pos.astype(np.int32), n.astype(np.int32), least[pos].view(np.int64), content.view(np.int64)
 
 
 def _spans(doc: np.ndarray, pos: np.ndarray) -> pd.DataFrame:
@@ -128,7 +128,7 @@ def repeated_strings(docs: DataFrame, *, length: int = 50) -> DataFrame:
     same = Window.partitionBy("key", "content")
     alike = Window.partitionBy("key")
     marks = (
-        texts.mapInPandas(cut, "key long, content int, doc_id long, pos int, n int")
+        texts.mapInPandas(cut, "key long, content long, doc_id long, pos int, n int")
         .repartition("key")
         .withColumn("first", F.min("doc_id").over(same))
         .withColumn("mixed", F.min("content").over(alike) != F.max("content").over(alike))
