@@ -47,6 +47,15 @@ def test_pages_and_odd_rows(model, frame):
     assert got[6] == "\n\n".join([story] * 500)
 
 
+def test_head_without_end_tag():
+    heads = ["<title>A <b> c</title>", "<meta charset=utf-8><noscript><img src=x><p>no</p></noscript><title>T</title>", "<title>T</title><script>var a = '<p>';</script>\n<link href=x>", "<template><p>no</p></template>"]
+    for head in heads:
+        for after in ("</head><body>", "<body>", "</head>", "", "<noscript>no<body>"):
+            tree = PageTree(f"<html><head>{head}{after}<p>One.</p><div>Two.</div></body></html>")
+            assert list(filter(None, tree.text)) == ["One.", "Two."], (head, after)
+    assert "Plain text." in PageTree("<head><title>T</title>Plain text.<p>More.").text
+
+
 def test_given_pages(model, spark, small_dir):
     pages = main_texts(spark.read.parquet(f"{small_dir}/pages.parquet"), model).collect()
     for r in pages:

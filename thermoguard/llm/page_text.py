@@ -24,7 +24,8 @@ from thermoguard.llm.storage import stored, table
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SILENT = frozenset("script style head title noscript template svg iframe object select textarea button".split())
+HEAD = frozenset("base head link meta noframes noscript script style template title".split())
+SILENT = frozenset("script style title noscript template svg iframe object select textarea button".split())
 # Elements that end an open one of the same group.
 ENDS = {"p": "p", "li": "li", "dt": "dt", "dd": "dt", "tr": "tr", "td": "td", "th": "td"}
 GOOD_TAGS, BAD_TAGS = frozenset(["article", "main"]), frozenset(["nav", "header", "footer", "aside", "form", "menu", "dialog", "fieldset"])
@@ -39,7 +40,7 @@ class PageTree(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.parent, self.tag, self.names, self.text, self.links = [-1], ["html"], [""], [""], [0]
-        self.open, self.silent, self.in_link, self.run = [0], "", False, -1
+        self.open, self.silent, self.in_head, self.in_link, self.run = [0], "", False, False, -1
         self.feed(html)
         self.close()
 
@@ -49,10 +50,16 @@ class PageTree(HTMLParser):
         return len(self.tag) - 1
 
     def handle_starttag(self, tag, attrs):
+        if self.in_head and (tag == "body" or not self.silent and tag not in HEAD):
+            self.in_head, self.silent = False, ""  # </head> may be left out
         if self.silent:
             return
-        if tag in SILENT:
+        if tag == "head":
+            self.in_head = True
+        elif tag in SILENT or self.in_head and tag not in VOID:
             self.silent = tag
+        elif self.in_head:
+            return
         elif tag == "br":
             self.handle_data(" ")
         elif tag == "a":
@@ -73,7 +80,9 @@ class PageTree(HTMLParser):
             self.in_link = self.in_link and tag != "a"
 
     def handle_endtag(self, tag):
-        if self.silent:
+        if self.in_head and tag in ("head", "body", "html"):
+            self.in_head, self.silent = False, ""
+        elif self.silent:
             self.silent = "" if tag == self.silent or tag in ("body", "html") else self.silent
         elif tag == "a":
             self.in_link = False
@@ -86,6 +95,7 @@ class PageTree(HTMLParser):
     def handle_data(self, data):
         if self.silent or self.run < 0 and not data.strip():
             return
+        self.in_head = False
         if self.run < 0:
             self.run = self._add("", "")
         self.text[self.run] += data
