@@ -48,6 +48,13 @@ def test_passages_alike_in_half_of_their_hash(frame):
     assert bytes(second["kept"]) == b"9004"
 
 
+def test_one_long_document_is_dealt_to_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SEGMENTS_PER_KEY", 100)
+    rows = spark.range(2000).selectExpr("7L AS key", "1L AS doc_id", "CAST(id * 50 AS int) AS pos", "9 AS n")
+    sizes = [r["count"] for r in repeats._dealt(rows, 1000).groupBy("block").count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 300, sizes
+
+
 def test_no_documents_and_no_id(frame):
     docs = frame([(None, "a" * 99), (1, "a" * 60)], "doc_id long, text string")
     assert {r["doc_id"]: len(r["kept"]) for r in remove_repeats(docs).collect()} == {None: 99, 1: 60}

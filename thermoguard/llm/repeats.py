@@ -110,6 +110,15 @@ def _compare(block: pd.DataFrame, length: int) -> pd.DataFrame:
     return found.astype({"a": "Int64", "b": "Int64"})
 
 
+def _dealt(unsettled: DataFrame, blocks: int) -> DataFrame:
+    """Add ``block`` and ``split``: segments of one key share a block, unless they are too many for it."""
+    crowded = unsettled.groupBy("key").count().where(F.col("count") > SEGMENTS_PER_KEY)
+    parts = F.ceil(F.coalesce("count", F.lit(1)) / SEGMENTS_PER_KEY)
+    # By place as well, since a long document may hold most segments of a key.
+    block = F.pmod(F.xxhash64("key", F.pmod(F.xxhash64("doc_id", "pos"), parts)), F.lit(blocks))
+    return unsettled.join(crowded, "key", "left").withColumns({"block": block, "split": parts > 1})
+
+
 def repeated_strings(docs: DataFrame, *, length: int = 50) -> DataFrame:
     """(doc_id, pos, n): ``n`` neighbouring strings from byte ``pos`` on that occur in earlier documents."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).where(
@@ -140,10 +149,7 @@ def repeated_strings(docs: DataFrame, *, length: int = 50) -> DataFrame:
     unsettled = marks.where("key IS NOT NULL")
     total = unsettled.agg(F.sum(F.col("n") + length - 1)).first()[0] or 0
     blocks = -(-total // BLOCK_BYTES) or 1
-    crowded = unsettled.groupBy("key").count().where(F.col("count") > SEGMENTS_PER_KEY)
-    dealt = unsettled.join(crowded, "key", "left").withColumn("parts", F.ceil(F.coalesce("count", F.lit(1)) / SEGMENTS_PER_KEY))
-    block = F.pmod(F.xxhash64("key", F.pmod(F.xxhash64("doc_id"), F.col("parts"))), F.lit(blocks))
-    wanted = dealt.groupBy("doc_id").agg(F.collect_list(F.struct("pos", "n", block.alias("block"), (F.col("parts") > 1).alias("split"))).alias("x"))
+    wanted = _dealt(unsettled, blocks).groupBy("doc_id").agg(F.collect_list(F.struct("pos", "n", "block", "split")).alias("x"))
     fetched = (
         texts.join(wanted, "doc_id")
         .select("doc_id", "text", F.inline("x"))
