@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,8 +33,9 @@ LONGEST = 4
 # Phrases extended in one pass; every task gets them as hashes of 8 bytes.
 PHRASES_PER_PASS = 500_000
 # Words counted together in a task, and words whose hashes it remembers.
-WORDS_PER_COUNT = 2_000_000
+WORDS_PER_COUNT = 1_000_000
 WORDS_KNOWN = 200_000
+ROWS_PER_BATCH = 100_000
 _UPPER, _LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
 # Characters that end a piece of text. As none is part of a word, a dot can stand for all.
 _ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -65,18 +66,20 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_PLAIN).replace(b".", b" . ").split()
 
 
-def _chunks(batches: Iterator[pd.DataFrame], hashes: _Hashes) -> Iterator[tuple[str, np.ndarray]]:
+def _chunks(batches: Iterator[pa.RecordBatch], hashes: _Hashes) -> Iterator[tuple[str, np.ndarray]]:
     """Hashes of the words of many texts of one language, with a 0 around each piece."""
     waiting: dict[str, list[np.ndarray]] = {}
     total = 0
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"], strict=True):
-            words = [b".", *words_of(text), b"."]
-            waiting.setdefault(lang, []).append(np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words)))
+            words = [b".", *words_of(text.as_py()), b"."]
+            waiting.setdefault(lang.as_py(), []).append(np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words)))
             total += len(words)
             if total >= WORDS_PER_COUNT:
-                yield from ((lang, np.concatenate(parts)) for lang, parts in waiting.items())
-                waiting, total = {}, 0
+                while waiting:
+                    own, parts = waiting.popitem()
+                    yield own, np.concatenate(parts)
+                total = 0
     yield from ((lang, np.concatenate(parts)) for lang, parts in waiting.items())
 
 
@@ -88,33 +91,46 @@ def _chained(words: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _counted(lang: str, words: list[np.ndarray], **more: object) -> pd.DataFrame:
+def _rows(schema: pa.Schema, **columns: object) -> Iterator[pa.RecordBatch]:
+    """Batches of rows with the given arrays or single values; other columns are null."""
+    n = max(len(c) for c in columns.values() if isinstance(c, (np.ndarray, list)))
+    for at in range(0, n, ROWS_PER_BATCH):
+        size = min(ROWS_PER_BATCH, n - at)
+        own = {k: c[at : at + size] if isinstance(c, (np.ndarray, list)) else pa.repeat(c, size) for k, c in columns.items()}
+        yield pa.record_batch([own.get(f.name, pa.nulls(size, f.type)) for f in schema], schema=schema)
+
+
+def _counted(words: list[np.ndarray]) -> dict[str, np.ndarray]:
     """How often each sequence of words occurs; those over the end of a piece are left out."""
-    inside = np.all([w != 0 for w in words], axis=0)
-    words = [w[inside] for w in words]
-    _, first, n = np.unique(_chained(words), return_index=True, return_counts=True)
-    columns = {f"w{i}": w[first].view(np.int64) for i, w in enumerate(words)}
-    return pd.DataFrame({"lang": np.full(len(n), lang, dtype=object), **columns, "n": n, **more})
+    inside = np.flatnonzero(np.all([w != 0 for w in words], axis=0))
+    keys = _chained([w[inside] for w in words])
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    first = inside[order[starts]]
+    return {"n": np.diff(np.append(starts, len(keys))), **{f"w{i}": w[first].view(np.int64) for i, w in enumerate(words)}}
+
+
+_COUNTS = pa.schema([("lang", pa.string()), ("w0", pa.int64()), ("w1", pa.int64()), ("n", pa.int64()), ("word", pa.binary())])
+_LONGER = pa.schema([("lang", pa.string()), *((f"w{i}", pa.int64()) for i in range(LONGEST)), ("begins", pa.bool_()), ("n", pa.int64())])
 
 
-def _single_and_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _single_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words (w1 is null) and of pairs of words; also the text of each word (n is null)."""
     hashes = _Hashes()
-    columns = ["lang", "w0", "w1", "n", "word"]
     for lang, words in _chunks(batches, hashes):
-        for found in (_counted(lang, [words]), _counted(lang, [words[:-1], words[1:]])):
-            yield found.reindex(columns=columns).astype({"lang": object, "w1": "Int64", "word": object})
+        yield from _rows(_COUNTS, lang=lang, **_counted([words]))
+        yield from _rows(_COUNTS, lang=lang, **_counted([words[:-1], words[1:]]))
         if hashes.fresh:
             values, texts = zip(*hashes.fresh, strict=True)
             hashes.fresh.clear()
-            fresh = pd.DataFrame({"w0": np.array(values, dtype=np.uint64).view(np.int64), "word": texts})
-            yield fresh.reindex(columns=columns).astype({"lang": object, "w1": "Int64", "n": "Int64"})
+            yield from _rows(_COUNTS, w0=np.array(values, dtype=np.uint64).view(np.int64), word=list(texts))
 
 
-def _extender(picked: dict[int, np.ndarray]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _extender(picked: dict[int, np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Counts phrases one word longer than the picked ones, which are sorted hashes by number of words."""
 
-    def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in _chunks(batches, _Hashes()):
             for size, wanted in picked.items():
                 n = len(words) - size  # places where a longer phrase may begin
@@ -124,8 +140,7 @@ def _extender(picked: dict[int, np.ndarray]) -> Callable[[Iterator[pd.DataFrame]
                 hit = wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)] == own
                 # The picked phrase is the end of the longer one, or its beginning.
                 for begins, at in ((False, np.flatnonzero(hit[1:])), (True, np.flatnonzero(hit[:-1]))):
-                    found = _counted(lang, [words[at + i] for i in range(size + 1)], begins=begins)
-                    yield found.reindex(columns=["lang", "w0", "w1", "w2", "w3", "begins", "n"]).astype({"lang": object, "w3": "Int64"})
+                    yield from _rows(_LONGER, lang=lang, begins=begins, **_counted([words[at + i] for i in range(size + 1)]))
 
     return extend
 
@@ -141,7 +156,7 @@ def _extensions(texts: DataFrame, picked: DataFrame, least: int) -> DataFrame:
     schema = "lang string, w0 long, w1 long, w2 long, w3 long, begins boolean, n long"
     words = ["w0", "w1", "w2", "w3"]
     # A phrase may extend one picked phrase at its end and another at its beginning.
-    counts = texts.mapInPandas(_extender(hashes), schema).groupBy("lang", *words, "begins").agg(F.sum("n").alias("a"))
+    counts = texts.mapInArrow(_extender(hashes), schema).groupBy("lang", *words, "begins").agg(F.sum("n").alias("a"))
     phrase = F.array_compact(F.array(*words))
     return counts.where(F.col("a") >= least).groupBy("lang", phrase.alias("phrase")).agg(F.max("a").alias("a"))
 
@@ -190,7 +205,7 @@ def mine_phrases(docs: DataFrame, *, top: int = 2000, least: int = 30, inside_pe
     count each time.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    raw = texts.mapInPandas(_single_and_pairs, "lang string, w0 long, w1 long, n long, word binary")
+    raw = texts.mapInArrow(_single_and_pairs, "lang string, w0 long, w1 long, n long, word binary")
     counted = raw.groupBy("lang", "w0", "w1", "word").agg(F.sum("n").alias("a"))
     counted = stored(counted.where((F.col("a") >= least) | F.col("w1").isNull()), "phrases")
     names = counted.where("word IS NOT NULL").select(F.col("w0").alias("hash"), F.col("word").cast("string").alias("word"))
