@@ -54,9 +54,9 @@ def test_equals_counting_everything(frame, monkeypatch, top, per_pass):
 def test_hopeless_phrases_are_never_extended(frame, monkeypatch):
     extended, original = [], phrases._extensions
 
-    def watched(texts, picked, least):
+    def watched(coded, picked, *rest):
         extended.append(picked.count())
-        return original(texts, picked, least)
+        return original(coded, picked, *rest)
 
     monkeypatch.setattr(phrases, "_extensions", watched)
     monkeypatch.setattr(phrases, "PHRASES_PER_PASS", 10)

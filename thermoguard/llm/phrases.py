@@ -13,8 +13,10 @@ highest bounds are extended first, by one word on both sides, in one pass over t
 for many of them. A language is settled once it has enough surviving phrases that score
 no less than any bound in its frontier, ties included. The rest is never counted.
 
-Inside the passes, words are 64-bit hashes. Each task counts its own phrases first, and
-sends every phrase on with its count.
+The texts are read once and stored as 64-bit hashes of their words, which all passes use.
+A pair is only counted if both words are frequent, and a longer phrase if the pair at its
+new end is, as it can't be more frequent itself. Each task counts its own phrases first, and sends every phrase on
+with its count.
 """
 
 from __future__ import annotations
@@ -23,8 +25,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermoguard.llm.storage import stored, table
@@ -32,6 +35,8 @@ from thermoguard.llm.storage import stored, table
 LONGEST = 4
 # Phrases extended in one pass; every task gets them as hashes of 8 bytes.
 PHRASES_PER_PASS = 500_000
+# Bits that mark frequent words, or pairs of words. Others pass as well where they share a bit.
+MARKS = 2**26
 # Words counted together in a task, and words whose hashes it remembers.
 WORDS_PER_COUNT = 1_000_000
 WORDS_KNOWN = 200_000
@@ -41,6 +46,7 @@ _UPPER, _LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(_UPPER + _ENDS, _LOWER + b"." * len(_ENDS))
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_SHIFT = np.uint64(20)
 _PHRASE = ["lang", "phrase"]
 
 
@@ -61,26 +67,45 @@ class _Hashes(dict):
         return value
 
 
-def words_of(text: bytes | None) -> list[bytes]:
-    """Words of a UTF-8 text in order, with A-Z in lower case and a dot at each end of a piece."""
-    return (text or b"").translate(_PLAIN).replace(b".", b" . ").split()
+def _spaced(text: bytes | None) -> bytes:
+    """A UTF-8 text with A-Z in lower case and a dot, set apart, around each piece."""
+    return b". " + (text or b"").translate(_PLAIN).replace(b".", b" . ") + b" ."
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], hashes: _Hashes) -> Iterator[tuple[str, np.ndarray]]:
-    """Hashes of the words of many texts of one language, with a 0 around each piece."""
-    waiting: dict[str, list[np.ndarray]] = {}
+def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of each text's words, with a 0 around each piece; also the text behind each hash."""
+    hashes = _Hashes()
+    for batch in batches:
+        for at in range(0, len(batch), 500):
+            part = batch.slice(at, 500)
+            texts = pa.array([_spaced(t.as_py()) for t in part["text"]], pa.binary())
+            words = pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False))
+            distinct = words.flatten().dictionary_encode()
+            own = np.fromiter((hashes[w] for w in distinct.dictionary.cast(pa.binary()).to_pylist()), dtype=np.uint64)
+            codes = own[distinct.indices.to_numpy()]
+            places = (words.offsets.to_numpy() - words.offsets[0].as_py()) * 8
+            coded = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(codes)])
+            yield pa.record_batch([part["lang"], coded, pa.nulls(len(part), pa.int64()), pa.nulls(len(part), pa.binary())], schema=_CODES)
+            if hashes.fresh:
+                values, names = zip(*hashes.fresh, strict=True)
+                hashes.fresh.clear()
+                yield from _rows(_CODES, hash=np.array(values, dtype=np.uint64).view(np.int64), word=list(names))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
+    """The stored hashes of many texts of one language."""
+    waiting: dict[str, list[bytes]] = {}
     total = 0
     for batch in batches:
-        for lang, text in zip(batch["lang"], batch["text"], strict=True):
-            words = [b".", *words_of(text.as_py()), b"."]
-            waiting.setdefault(lang.as_py(), []).append(np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words)))
-            total += len(words)
+        for lang, words in zip(batch["lang"], batch["words"], strict=True):
+            waiting.setdefault(lang.as_py(), []).append(words.as_py())
+            total += len(words.as_py()) // 8
             if total >= WORDS_PER_COUNT:
                 while waiting:
                     own, parts = waiting.popitem()
-                    yield own, np.concatenate(parts)
+                    yield own, np.frombuffer(b"".join(parts), dtype=np.uint64)
                 total = 0
-    yield from ((lang, np.concatenate(parts)) for lang, parts in waiting.items())
+    yield from ((lang, np.frombuffer(b"".join(parts), dtype=np.uint64)) for lang, parts in waiting.items())
 
 
 def _chained(words: list[np.ndarray]) -> np.ndarray:
@@ -111,27 +136,50 @@ def _counted(words: list[np.ndarray]) -> dict[str, np.ndarray]:
     return {"n": np.diff(np.append(starts, len(keys))), **{f"w{i}": w[first].view(np.int64) for i, w in enumerate(words)}}
 
 
-_COUNTS = pa.schema([("lang", pa.string()), ("w0", pa.int64()), ("w1", pa.int64()), ("n", pa.int64()), ("word", pa.binary())])
+_CODES = pa.schema([("lang", pa.string()), ("words", pa.binary()), ("hash", pa.int64()), ("word", pa.binary())])
+_COUNTS = pa.schema([("lang", pa.string()), ("w0", pa.int64()), ("w1", pa.int64()), ("n", pa.int64())])
 _LONGER = pa.schema([("lang", pa.string()), *((f"w{i}", pa.int64()) for i in range(LONGEST)), ("begins", pa.bool_()), ("n", pa.int64())])
 
 
-def _single_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words (w1 is null) and of pairs of words; also the text of each word (n is null)."""
-    hashes = _Hashes()
-    for lang, words in _chunks(batches, hashes):
+def _single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of words; w1 is null."""
+    for lang, words in _chunks(batches):
         yield from _rows(_COUNTS, lang=lang, **_counted([words]))
-        yield from _rows(_COUNTS, lang=lang, **_counted([words[:-1], words[1:]]))
-        if hashes.fresh:
-            values, texts = zip(*hashes.fresh, strict=True)
-            hashes.fresh.clear()
-            yield from _rows(_COUNTS, w0=np.array(values, dtype=np.uint64).view(np.int64), word=list(texts))
 
 
-def _extender(picked: dict[int, np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _pairs(marks: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts of pairs of marked words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words in _chunks(batches):
+            frequent = _marked(marks, words)
+            at = np.flatnonzero(frequent[:-1] & frequent[1:])
+            yield from _rows(_COUNTS, lang=lang, **_counted([words[at], words[at + 1]]))
+
+    return count
+
+
+def _marks(phrases: DataFrame, places: Column) -> np.ndarray:
+    """MARKS bits, in words of 64, in which the bit of each phrase is set."""
+    place = places.bitwiseAND(F.lit(MARKS - 1))
+    bit = F.expr("shiftleft(1L, CAST(place & 63 AS INT))")
+    found = phrases.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    marks = np.zeros(MARKS // 64, dtype=np.int64)
+    marks[found["at"]] = found["bits"]
+    return marks.view(np.uint64)
+
+
+def _marked(marks: np.ndarray, places: np.ndarray) -> np.ndarray:
+    place = places & np.uint64(MARKS - 1)
+    return (marks[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _extender(picked: dict[int, np.ndarray], marks: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Counts phrases one word longer than the picked ones, which are sorted hashes by number of words."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words in _chunks(batches, _Hashes()):
+        for lang, words in _chunks(batches):
+            frequent = _marked(marks, (words[:-1] >> _SHIFT) ^ words[1:])
             for size, wanted in picked.items():
                 n = len(words) - size  # places where a longer phrase may begin
                 if n <= 0:
@@ -139,13 +187,13 @@ def _extender(picked: dict[int, np.ndarray]) -> Callable[[Iterator[pa.RecordBatc
                 own = _chained([words[i : i + n + 1] for i in range(size)])
                 hit = wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)] == own
                 # The picked phrase is the end of the longer one, or its beginning.
-                for begins, at in ((False, np.flatnonzero(hit[1:])), (True, np.flatnonzero(hit[:-1]))):
+                for begins, at in ((False, np.flatnonzero(hit[1:] & frequent[:n])), (True, np.flatnonzero(hit[:-1] & frequent[size - 1 :]))):
                     yield from _rows(_LONGER, lang=lang, begins=begins, **_counted([words[at + i] for i in range(size + 1)]))
 
     return extend
 
 
-def _extensions(texts: DataFrame, picked: DataFrame, least: int) -> DataFrame:
+def _extensions(coded: DataFrame, picked: DataFrame, marks: np.ndarray, least: int) -> DataFrame:
     """(lang, phrase, a): frequent phrases that are one word longer than those of ``picked``."""
     hashes = {}
     rows = picked.select("phrase").toPandas()["phrase"]  # at most PHRASES_PER_PASS
@@ -156,7 +204,7 @@ def _extensions(texts: DataFrame, picked: DataFrame, least: int) -> DataFrame:
     schema = "lang string, w0 long, w1 long, w2 long, w3 long, begins boolean, n long"
     words = ["w0", "w1", "w2", "w3"]
     # A phrase may extend one picked phrase at its end and another at its beginning.
-    counts = texts.mapInArrow(_extender(hashes), schema).groupBy("lang", *words, "begins").agg(F.sum("n").alias("a"))
+    counts = coded.mapInArrow(_extender(hashes, marks), schema).groupBy("lang", *words, "begins").agg(F.sum("n").alias("a"))
     phrase = F.array_compact(F.array(*words))
     return counts.where(F.col("a") >= least).groupBy("lang", phrase.alias("phrase")).agg(F.max("a").alias("a"))
 
@@ -205,13 +253,19 @@ def mine_phrases(docs: DataFrame, *, top: int = 2000, least: int = 30, inside_pe
     count each time.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    raw = texts.mapInArrow(_single_and_pairs, "lang string, w0 long, w1 long, n long, word binary")
-    counted = raw.groupBy("lang", "w0", "w1", "word").agg(F.sum("n").alias("a"))
-    counted = stored(counted.where((F.col("a") >= least) | F.col("w1").isNull()), "phrases")
-    names = counted.where("word IS NOT NULL").select(F.col("w0").alias("hash"), F.col("word").cast("string").alias("word"))
-    totals = counted.where("word IS NULL AND w1 IS NULL").groupBy("lang").agg(F.sum("a").alias("n"))
-    frequent = counted.where((F.col("a") >= least) & F.col("word").isNull())
-    counts = frequent.select("lang", F.array_compact(F.array("w0", "w1")).alias("phrase"), "a")
+    stored_codes = stored(texts.mapInArrow(_coded, "lang string, words binary, hash long, word binary"), "phrases")
+    coded = stored_codes.where("words IS NOT NULL").select("lang", "words")
+    names = stored_codes.where("words IS NULL").select("hash", F.col("word").cast("string").alias("word"))
+
+    def counted(count: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+        return coded.mapInArrow(count, "lang string, w0 long, w1 long, n long").groupBy("lang", "w0", "w1").agg(F.sum("n").alias("a"))
+
+    words = stored(counted(_single), "phrases")
+    totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
+    words = words.where(F.col("a") >= least)
+    pairs = stored(counted(_pairs(_marks(words, F.col("w0")))).where(F.col("a") >= least), "phrases")
+    marks = _marks(pairs, F.shiftrightunsigned("w0", int(_SHIFT)).bitwiseXOR(F.col("w1")))
+    counts = words.union(pairs).select("lang", F.array_compact(F.array("w0", "w1")).alias("phrase"), "a")
 
     phrases = counts.where(F.size("phrase") > 1).withColumn("done", F.lit(False))
     single = counts.where(F.size("phrase") == 1)
@@ -226,14 +280,17 @@ def mine_phrases(docs: DataFrame, *, top: int = 2000, least: int = 30, inside_pe
         picked = stored(frontier.select(*_PHRASE, "a", F.lit(True).alias("done")), "phrases")
         if picked.isEmpty():
             break
-        new = _extensions(texts, picked, least).withColumn("done", F.lit(False))
+        new = _extensions(coded, picked, marks, least).withColumn("done", F.lit(False))
         every = scored.select(*_PHRASE, "a", "done").unionByName(picked).unionByName(new)
         phrases = stored(every.groupBy(*_PHRASE).agg(F.max("a").alias("a"), F.bool_or("done").alias("done")), "phrases")
 
     best = surviving.join(F.broadcast(limits), "lang", "left").where("limit IS NULL OR score >= limit")
+    placed = best.select("*", F.posexplode("phrase").alias("at", "hash"))
+    # A few thousand words for each language; a word has its text from many tasks.
     worded = (
-        best.select("*", F.posexplode("phrase").alias("at", "hash"))
-        .join(names.distinct(), "hash")
+        names.join(F.broadcast(placed.select("hash").distinct()), "hash")
+        .distinct()
+        .join(placed, "hash")
         .groupBy(*_PHRASE, "a", "l", "r", "score")
         .agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("words"))
         .select("lang", F.array_join("words.word", " ").alias("phrase"), "a", "l", "r", F.col("score").cast("long").alias("score"))
