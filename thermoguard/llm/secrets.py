@@ -15,6 +15,7 @@ import binascii
 import re
 import zlib
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,9 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPED = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+# Several lines of base64, as tools wrap it: at least 60 characters, then a line break.
+_WRAPPED = re.compile(r"(?:[A-Za-z0-9+/]{60,}\r?\n)+[A-Za-z0-9+/]+")
+_LINE = re.compile(r"[A-Za-z0-9+/]+")
 # How gzip and zlib streams begin.
 _PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]")
 # Every secret, and every code that hides one, is at least so long and has no other characters.
@@ -52,22 +56,31 @@ def _replaced(text: str, pieces: Iterator[tuple[int, int, str, list[int]]]) -> t
     out, starts, ends, at = [], [], [], 0
     for start, end, decoded, places in pieces:
         out += [text[at:start], decoded]
-        starts += [np.arange(at, start), np.array(places[:-1], dtype=int)]
-        ends += [np.arange(at, start) + 1, np.array(places[1:], dtype=int)]
+        starts += [np.arange(at, start, dtype=np.int32), np.array(places[:-1], dtype=np.int32)]
+        ends += [np.arange(at + 1, start + 1, dtype=np.int32), np.array(places[1:], dtype=np.int32)]
         at = end
     if not out:
         return None
-    rest = np.arange(at, len(text))
-    return "".join([*out, text[at:]]), np.concatenate([*starts, rest]), np.concatenate([*ends, rest + 1])
+    starts.append(np.arange(at, len(text), dtype=np.int32))
+    ends.append(np.arange(at + 1, len(text) + 1, dtype=np.int32))
+    return "".join([*out, text[at:]]), np.concatenate(starts), np.concatenate(ends)
 
 
 def _percent(text: str) -> Iterator[tuple[int, int, str, list[int]]]:
+    """Percent escapes; bytes that are no UTF-8 become one replacement character each."""
     for m in _PERCENT.finditer(text):
-        try:
-            decoded = bytes.fromhex(m[0].replace("%", "")).decode()
-        except UnicodeDecodeError:
-            continue
-        yield m.start(), m.end(), decoded, np.cumsum([m.start(), *(3 * len(c.encode()) for c in decoded)]).tolist()
+        data, decoded = bytes.fromhex(m[0].replace("%", "")), ""
+        sizes = [m.start()]
+        while data:
+            try:
+                good, bad = data.decode(), 0
+            except UnicodeDecodeError as broken:
+                good, bad = data[: broken.start].decode(), 1
+            own = good.encode()
+            decoded += good + "\ufffd" * bad
+            sizes += [3 * len(c.encode()) for c in good] + [3] * bad
+            data = data[len(own) + bad :]
+        yield m.start(), m.end(), decoded, np.cumsum(sizes).tolist()
 
 
 def _escaped(text: str) -> Iterator[tuple[int, int, str, list[int]]]:
@@ -99,25 +112,37 @@ def _unpacked(data: bytes) -> Iterator[tuple[int, int, bytes]]:
                 yield *own, content
 
 
+def _runs(text: str) -> Iterator[tuple[str, np.ndarray]]:
+    """Base64 runs with the places of their characters; also lines of one length, joined."""
+    for m in _BASE64.finditer(text):
+        yield m[0], np.arange(m.start(), m.end() + 1)
+    for m in _WRAPPED.finditer(text):
+        places = [np.arange(line.start(), line.end()) + m.start() for line in _LINE.finditer(m[0])]
+        yield "".join(_LINE.findall(m[0])), np.concatenate([*places, [m.end()]])
+
+
 def _base64(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """Printed text in each base64 run, with the places that its characters come from.
 
     Words, paths and names may join a run at both ends. So it is read from each of its
     first four characters, one of which is in step with the code, wherever that begins.
     """
-    for m in _BASE64.finditer(text):
-        run = m[0].replace("-", "+").replace("_", "/")
+    for found, places in _runs(text):
+        run = found.replace("-", "+").replace("_", "/")
         for start in range(4):
             code = run[start : len(run) - ((len(run) - start) % 4 == 1)]
             data = binascii.a2b_base64(code + "=" * (-len(code) % 4))
-            first = m.start() + start
-            for found in _PRINTED.finditer(data):
-                at = np.arange(found.start(), found.end() + 1)
-                yield found[0].decode(), first + at[:-1] * 4 // 3, first - (-at[1:] * 4 // 3)
+
+            def ends(at: np.ndarray | int, start: int = start, places: np.ndarray = places) -> np.ndarray:
+                return places[start - (-at * 4 // 3) - 1] + 1
+
+            for printed in _PRINTED.finditer(data):
+                at = np.arange(printed.start(), printed.end() + 1)
+                yield printed[0].decode(), places[start + at[:-1] * 4 // 3], ends(at[1:])
             for a, b, content in _unpacked(data):
-                for found in _PRINTED.finditer(content):
-                    n = len(found[0])
-                    yield found[0].decode(), np.full(n, first + a * 4 // 3), np.full(n, first - (-b * 4 // 3))
+                for printed in _PRINTED.finditer(content):
+                    n = len(printed[0])
+                    yield printed[0].decode(), np.full(n, places[start + a * 4 // 3]), np.full(n, ends(b))
 
 
 def find_in(text: str | None) -> tuple[set[Span], set[Span]]:
@@ -134,7 +159,7 @@ def find_in(text: str | None) -> tuple[set[Span], set[Span]]:
         for found, a, b in [*inner, *_base64(layer)]:
             if starts is not None:
                 a, b = starts[a], ends[b - 1]
-            place = found, a.tobytes(), b.tobytes()
+            place = found, sha256(np.ascontiguousarray([a, b])).digest()
             if place not in seen:
                 seen.add(place)
                 work.append((found, a, b))
@@ -191,5 +216,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
     plain = F.filter("secrets", lambda s: ~s["decoded"])
-    counts = [F.size(F.filter(plain, lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)]
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+    counts = [count(kind) for kind in range(len(KINDS))]
     return found.select("doc_id", *counts, F.sha2(places(plain), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
