@@ -9,7 +9,7 @@ from thermoguard.functions.payload import payload_map
 from thermoguard.operators import model as M
 from thermoguard.operators.messages import judged, routed
 from thermoguard.operators.prepare import fit_moments, prepare_readings
-from thermoguard.sources.csv_files import read_labeled_csv, write_labeled_csv
+from thermoguard.sources.csv_files import parse_export_lines, read_export_files, read_labeled_csv, write_labeled_csv
 from thermoguard.sources.tables import LABELED_READINGS, read_table
 from thermoguard.sources.topics import json_object
 from thermoguard.plans import streams
@@ -39,6 +39,7 @@ def test_scaler_refuses_unknown_locations(spark):
 # Deliberately odd payloads, made up for the test.
 GOOD = '{"temp":0.5,"out/in":"In","category":3}'
 MALFORMED = [GOOD + " junk", GOOD + '{"a":1}', GOOD.replace('"', "'"), GOOD + "," + GOOD, "[1]", "42", "null", "", "{bad"]
+MALFORMED += [GOOD + ',{"#end":0}] junk', GOOD + ',"#end":0} junk', GOOD[:-1] + ',"x":-INF}', GOOD[:-1] + ',"x":+INF}']
 
 
 def messages(spark, payloads):
@@ -46,13 +47,14 @@ def messages(spark, payloads):
 
 
 def test_only_one_whole_object_is_accepted(spark):
-    got = judged(messages(spark, [*MALFORMED, GOOD, GOOD + " \n", GOOD.replace("0.5", '"0.5\\n"')])).orderBy("msg_offset")
-    assert [r["reason"] for r in got.collect()] == ["malformed"] * len(MALFORMED) + [None, None, "invalid_value"]
+    got = judged(messages(spark, [*MALFORMED, GOOD, GOOD + " \n", GOOD[:-1] + ',"x":"-INF \\" INF"}', GOOD.replace("0.5", '"0.5\\n"')])).orderBy("msg_offset")
+    assert [r["reason"] for r in got.collect()] == ["malformed"] * len(MALFORMED) + [None, None, None, "invalid_value"]
 
 
 def test_routing_keeps_all_keys_and_survives_repeated_ones(spark, small_dir):
     model = streams._frozen(spark, small_dir, streams.DEFAULT_MODEL)
     extra = ['"x":12345678901234567890123456789012345678901234567890', '"x":NaN', '"temp":0.25', '"prediction":"old","x":[1,{"a":null}]']
+    extra += ['"prediction":3,"x":NaN,"n":null,"é\\"y":"a\\"\\n}","big":' + "7" * 50, '"z":"NaN","prediction":null,"prediction":1,"s":-Infinity,"s":false']
     payloads = [GOOD[:-1] + "," + e + "}" for e in extra]
     rows = routed(messages(spark, payloads), model).orderBy("msg_offset").collect()
     for sent, r in zip(payloads, rows, strict=True):
@@ -62,6 +64,15 @@ def test_routing_keeps_all_keys_and_survives_repeated_ones(spark, small_dir):
     assert json.loads(last) == {"a": 3, "b": 2}
 
 
+def test_only_plain_and_exponent_forms_are_numbers(spark, tmp_path):
+    temps = {"70": 70.0, "-1.5e1": -15.0, ".5": 0.5, "70F": None, "1.5d": None, "0x1p3": None, " 7": None, "NA": None, "1e999": None}
+    lines = [("f", 1, "id,temp"), *[("f", i, f"{i},{t}") for i, t in enumerate(temps, 2)]]
+    parsed = parse_export_lines(spark.createDataFrame(lines, "file_name string, line_no int, line string"))
+    assert {list(temps)[int(r["id"]) - 2]: r["temp"] for r in parsed.collect()} == temps
+    (tmp_path / "a.csv").write_text("\n".join(line for _, _, line in lines))
+    assert sorted(str(r["temp"]) for r in read_export_files(spark, str(tmp_path)).collect()) == sorted(map(str, temps.values()))
+
+
 def test_empty_text_and_null_differ_in_csv(spark, small_dir, tmp_path):
     rows = read_table(spark, small_dir, LABELED_READINGS).limit(3).withColumn("room_id", F.lit("")).withColumn("noted_date", F.lit(None).cast("string"))
     write_labeled_csv(rows, str(tmp_path / "out"))

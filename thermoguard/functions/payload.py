@@ -4,7 +4,8 @@ A payload is decoded as UTF-8 and parsed once into ``map<string, variant>``,
 which keeps every key (nested values included) and tells a JSON string from a
 JSON number. Anything that is not exactly one JSON object parses to null. Bare
 ``NaN`` and ``Infinity`` tokens are read as numbers. Of a repeated key the last
-value counts.
+value counts. Spark's parser takes integers of up to 1000 digits and 1000 levels of
+nesting; objects beyond that count as malformed.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 PAYLOAD_LIST_TYPE = "array<map<string,variant>>"
 END_KEY = "#end"
+JSON_OPTIONS = {"allowSingleQuotes": "false"}
+STRING_LITERAL = r'(?s)"(?:[^"\\]|\\.)*+"'
 
 
 def payload_text(payload: Column) -> Column:
@@ -29,13 +32,18 @@ def payload_map(payload: Column) -> Column:
     """The payload as a key-to-variant map; null unless it is a UTF-8 JSON object.
 
     The parser stops after the first value of a text, so the payload is read as the
-    first of two list items; anything after the object then breaks the list.
+    first of two list items; anything after the object then breaks the list. A payload
+    that closes the list itself breaks an object that it is the value of.
     """
     raw = payload.cast("string")
     closed = F.concat(F.lit("["), raw, F.lit(f',{{"{END_KEY}":0}}]'))
-    items = F.from_json(closed, PAYLOAD_LIST_TYPE, {"allowSingleQuotes": "false"})
+    items = F.from_json(closed, PAYLOAD_LIST_TYPE, JSON_OPTIONS)
     alone = (F.size(items) == 2) & (F.map_keys(F.get(items, F.lit(1))) == F.array(F.lit(END_KEY)))
-    return F.when(F.is_valid_utf8(raw) & alone, _last_of_each_key(F.get(items, F.lit(0))))
+    member = F.from_json(F.concat(F.lit('{"value":'), raw, F.lit(f',"{END_KEY}":0}}')), f"`{END_KEY}` int", JSON_OPTIONS)
+    # The parser also reads the token INF, which isn't JSON.
+    other_token = raw.contains("INF") & F.regexp_replace(raw, STRING_LITERAL, "").contains("INF")
+    valid = F.is_valid_utf8(raw) & alone & F.coalesce(member[END_KEY] == 0, F.lit(False)) & ~other_token
+    return F.when(valid, _last_of_each_key(F.get(items, F.lit(0))))
 
 
 def _last_of_each_key(m: Column) -> Column:
@@ -79,11 +87,25 @@ def has_key(m: Column, key: str) -> Column:
 def json_with_key(payload: Column, m: Column, key: str, value: Column) -> Column:
     """The JSON object with ``key`` set to the string ``value``, replacing any old one.
 
-    ``m`` is the payload's map. An object without the key is kept as it was written, so
-    that no number or token in it changes its form.
+    ``m`` is the payload's map. An object without the key is kept as it was written; of
+    others every value is, but for the spelling of fractions and of NaN inside lists and
+    objects.
     """
     written = F.regexp_replace(payload_text(payload), r"\}\s*\z", "")
     added = F.concat(written, F.when(F.size(m) > 0, ",").otherwise(""), F.lit(f'"{key}":"'), value, F.lit('"}'))
-    others = F.map_filter(m, lambda k, _v: k != F.lit(key))
-    replaced = F.to_json(F.map_concat(others, F.create_map(F.lit(key), value.cast("variant"))))
+    texts = _last_of_each_key(F.from_json(payload.cast("string"), "map<string,string>", JSON_OPTIONS))
+
+    def member(name: Column) -> Column:
+        text = F.to_json(F.create_map(name, F.coalesce(texts[name], F.lit(""))))
+        bare = F.concat(F.regexp_extract(F.to_json(F.create_map(name, F.lit(""))), r'(?s)^\{(.*)""\}$', 1), F.coalesce(_unquoted(texts[name]), F.lit("null")))
+        return F.when(variant_kind(m[name]) == "STRING", F.regexp_extract(text, r"(?s)^\{(.*)\}$", 1)).otherwise(bare)
+
+    others = F.transform(F.filter(F.map_keys(m), lambda k: k != F.lit(key)), member)
+    tag = F.concat(F.lit(f'"{key}":"'), value, F.lit('"'))
+    replaced = F.concat(F.lit("{"), F.array_join(F.array_append(others, tag), ","), F.lit("}"))
     return F.when(has_key(m, key), replaced).otherwise(added)
+
+
+def _unquoted(text: Column) -> Column:
+    """A number that isn't finite, as a bare token; any other text as it is."""
+    return F.regexp_replace(text, r'^"(NaN|-?Infinity)"\z', "$1")

@@ -171,7 +171,7 @@ def parse_export_lines(lines: DataFrame, width: int | None = None) -> DataFrame:
     null in every field. ``width`` is the most fields a line may hold; by
     default it is the widest header.
     """
-    return export_texts(lines, width).withColumn("temp", F.col("temp").try_cast("double"))
+    return export_texts(lines, width).withColumn("temp", finite_number(F.col("temp")))
 
 
 def finite_number(text: Column) -> Column:
@@ -215,7 +215,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
         cols = []
         for name in RAW_CSV_COLUMNS:
             value = missing_to_null(F.col(f"`{names[name]}`")) if name in names else F.lit(None).cast("string")
-            cols.append((value.try_cast("double") if name == "temp" else value).alias(COLUMN_NAMES.get(name, name)))
+            cols.append((finite_number(value) if name == "temp" else value).alias(COLUMN_NAMES.get(name, name)))
         parts.append(df.select(*cols))
     return reduce(DataFrame.unionAll, parts)
 
