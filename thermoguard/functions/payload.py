@@ -87,12 +87,20 @@ def has_key(m: Column, key: str) -> Column:
 def json_with_key(payload: Column, m: Column, key: str, value: Column) -> Column:
     """The JSON object with ``key`` set to the string ``value``, replacing any old one.
 
-    ``m`` is the payload's map. An object without the key is kept as it was written; of
-    others every value is, but for the spelling of fractions and of NaN inside lists and
-    objects.
+    ``m`` is the payload's map. An object without the key is kept as it was written.
     """
+    member = F.concat(F.lit('"'), value, F.lit('"'))
     written = F.regexp_replace(payload_text(payload), r"\}\s*\z", "")
-    added = F.concat(written, F.when(F.size(m) > 0, ",").otherwise(""), F.lit(f'"{key}":"'), value, F.lit('"}'))
+    added = F.concat(written, F.when(F.size(m) > 0, ",").otherwise(""), F.lit(f'"{key}":'), member, F.lit("}"))
+    return F.when(has_key(m, key), json_with_members(payload, m, {key: member})).otherwise(added)
+
+
+def json_with_members(payload: Column, m: Column, members: dict[str, Column]) -> Column:
+    """The JSON object with each of ``members`` (JSON texts by key) that isn't null set.
+
+    ``m`` is the payload's map. All other values are kept, but for the spelling of fractions
+    and of NaN inside lists and objects.
+    """
     texts = _last_of_each_key(F.from_json(payload.cast("string"), "map<string,string>", JSON_OPTIONS))
 
     def member(name: Column) -> Column:
@@ -100,10 +108,10 @@ def json_with_key(payload: Column, m: Column, key: str, value: Column) -> Column
         bare = F.concat(F.regexp_extract(F.to_json(F.create_map(name, F.lit(""))), r'(?s)^\{(.*)""\}$', 1), F.coalesce(_unquoted(texts[name]), F.lit("null")))
         return F.when(variant_kind(m[name]) == "STRING", F.regexp_extract(text, r"(?s)^\{(.*)\}$", 1)).otherwise(bare)
 
-    others = F.transform(F.filter(F.map_keys(m), lambda k: k != F.lit(key)), member)
-    tag = F.concat(F.lit(f'"{key}":"'), value, F.lit('"'))
-    replaced = F.concat(F.lit("{"), F.array_join(F.array_append(others, tag), ","), F.lit("}"))
-    return F.when(has_key(m, key), replaced).otherwise(added)
+    names = F.array_compact(F.array(*[F.when(v.isNotNull(), F.lit(k)) for k, v in members.items()]))
+    new = F.array_compact(F.array(*[F.concat(F.lit(f'"{k}":'), v) for k, v in members.items()]))
+    others = F.transform(F.array_except(F.map_keys(m), names), member)
+    return F.concat(F.lit("{"), F.array_join(F.concat(others, new), ","), F.lit("}"))
 
 
 def _unquoted(text: Column) -> Column:

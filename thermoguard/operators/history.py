@@ -127,6 +127,17 @@ def delay_percentiles(delays: DataFrame, percentiles: list[int] | None = None) -
     )
 
 
+def commit_problems(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """(msg_offset, problem, n_copies): ``messages`` (msg_offset, sound) that were lost or repeated.
+
+    A message is lost if it is sound and has no copy, and repeated if it has several.
+    """
+    copies = commits.where(F.col("source_offset").isNotNull()).groupBy(F.col("source_offset").alias("msg_offset")).agg(F.count("*").alias("n_copies"))
+    counted = messages.join(copies, "msg_offset", "left").withColumn("n_copies", F.coalesce("n_copies", F.lit(0)).cast("long"))
+    problem = F.when((F.col("n_copies") == 0) & F.col("sound"), "lost").when(F.col("n_copies") > 1, "repeated")
+    return counted.select("msg_offset", problem.alias("problem"), "n_copies").where("problem IS NOT NULL")
+
+
 # Reference SQL (DuckDB) over views named after the tables.
 LATEST_READINGS_SQL = """
 SELECT id, room_id, noted_date, temp, out_in, received_at, n_rows
@@ -161,3 +172,28 @@ SELECT route, count(*) AS n, quantile_disc(d, 0.50) AS p50_us, quantile_disc(d,
        quantile_disc(d, 0.99) AS p99_us
 FROM delays GROUP BY route
 """
+
+SILENT_ROOMS_SQL = """
+WITH seen AS (
+    SELECT room_id, received_at AS last_seen,
+           lead(received_at) OVER (PARTITION BY room_id ORDER BY received_at) AS seen_again
+    FROM (SELECT DISTINCT room_id, received_at FROM raw_readings WHERE room_id IS NOT NULL)
+)
+SELECT * FROM seen
+WHERE coalesce(seen_again, (SELECT max(received_at) FROM raw_readings)) >= last_seen + INTERVAL 3 DAY
+"""
+
+ROOM_BASELINE_SQL = """
+WITH used AS (SELECT * FROM raw_readings WHERE room_id IS NOT NULL AND isfinite(temp)),
+based AS (
+    SELECT *, count(*) OVER w AS n_baseline, avg(temp) OVER w AS m, stddev_pop(temp) OVER w AS d,
+           min(temp) OVER w = max(temp) OVER w AS even
+    FROM used
+    WINDOW w AS (PARTITION BY room_id ORDER BY received_at
+                 RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+),
+z AS (SELECT *, (temp - m) / CASE WHEN even OR d = 0 THEN 1 ELSE d END AS z FROM based)
+SELECT id, room_id, received_at, temp, n_baseline, z,
+       CASE WHEN z IS NULL THEN NULL WHEN z < -1e-6 OR z > 2 + 1e-6 THEN 0 ELSE 1 END::INTEGER AS label
+FROM z
+"""

@@ -20,13 +20,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermoguard.functions.bands import LOCATION_CODES, location_code
+from thermoguard.functions.bands import LOCATION_CODES, band_code, location_code
 from thermoguard.functions.payload import (
     has_key,
     json_with_key,
+    json_with_members,
     payload_map,
     payload_text,
     variant_integer,
+    variant_kind,
     variant_number,
     variant_string,
 )
@@ -88,17 +90,18 @@ def reject_reason(m: Column, temp: Column, out_in: Column, category: Column) ->
     )
 
 
-def judged(messages: DataFrame) -> DataFrame:
+def judged(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Messages with their parsed payload map, features and reject reason.
 
-    Keeps msg_offset and the raw payload, and adds ``_m`` (the payload map),
+    Keeps msg_offset, the raw payload and the columns of ``keep``, and adds ``_m`` (the payload map),
     ``temp``, ``out_in``, ``category`` and ``reason``.
     """
     m = payload_map(F.col("payload"))
-    step = messages.select("msg_offset", "payload", m.alias("_m"))
+    step = messages.select("msg_offset", *keep, "payload", m.alias("_m"))
     mm = F.col("_m")
     step = step.select(
         "msg_offset",
+        *keep,
         "payload",
         "_m",
         variant_number(mm[TEMP_KEY]).alias("temp"),
@@ -118,25 +121,26 @@ def message_features(df: DataFrame) -> dict[str, Column]:
     }
 
 
-def scored(messages: DataFrame, model: LinearModel) -> DataFrame:
+def scored(messages: DataFrame, model: LinearModel, keep: tuple[str, ...] = ()) -> DataFrame:
     """Judged messages with ``predicted``: the model's class, null for rejects."""
-    j = judged(messages)
+    j = judged(messages, keep)
     predicted = F.when(F.col("reason").isNull(), model.predict(message_features(j)))
     return j.withColumn("predicted", predicted)
 
 
-def routed(messages: DataFrame, model: LinearModel) -> DataFrame:
-    """One row per message: msg_offset, route, reason, prediction, payload.
+def routed(messages: DataFrame, model: LinearModel, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per message: msg_offset, ``keep``, route, reason, prediction, payload.
 
     Rejects keep their payload as received (decoded as UTF-8 text). Scored
     messages carry the input object with ``prediction`` set to Normal or
     Anomalik, replacing any earlier value, and go to the normal or anomaly route.
     """
-    s = scored(messages, model)
+    s = scored(messages, model, keep)
     text = prediction_text(F.col("predicted"))
     is_reject = F.col("reason").isNotNull()
     return s.select(
         "msg_offset",
+        *keep,
         F.when(is_reject, F.lit(REJECT_ROUTE)).otherwise(route_of(F.col("predicted"))).alias("route"),
         "reason",
         F.when(~is_reject, text).alias("prediction"),
@@ -152,3 +156,28 @@ def rejects(messages: DataFrame) -> DataFrame:
     return j.where(F.col("reason").isNotNull()).select(
         "msg_offset", "reason", payload_text(F.col("payload")).alias("payload")
     )
+
+
+def repaired(messages: DataFrame) -> DataFrame:
+    """Rejected messages, with what preparation would have mended set right in their payload.
+
+    ``In`` and ``Out`` get their spelling back, a missing temp becomes 0 (where filled gaps
+    sit), and a missing or unusable category becomes the band of the temp. Messages that
+    can be scored as they are, are left out.
+    """
+    j = judged(messages).where(F.col("reason").isNotNull())
+    m = F.col("_m")
+    plain = F.trim(F.translate("out_in", "INOUT", "inout"))
+    location = F.when(plain == "in", F.lit("In")).when(plain == "out", F.lit("Out"))
+    kind = F.coalesce(variant_kind(m[TEMP_KEY]), F.lit("VOID"))
+    gap = (kind == "VOID") | ((kind != "STRING") & F.coalesce(F.isnan("temp"), F.lit(False)))
+    temp = F.when(gap, F.lit(0.0)).otherwise(F.col("temp"))
+    unusable = ~F.coalesce(is_finite(F.col("category")), F.lit(False))
+    band = F.when(unusable & F.coalesce(is_finite(temp), F.lit(False)), band_code(temp))
+    mended = {
+        LOCATION_KEY: F.concat(F.lit('"'), location, F.lit('"')),
+        TEMP_KEY: F.when(gap, F.lit("0.0")),
+        CATEGORY_KEY: band.cast("string"),
+    }
+    payload = F.when(m.isNull(), F.col("payload")).otherwise(json_with_members(F.col("payload"), m, mended).cast("binary"))
+    return j.select("msg_offset", payload.alias("payload"))

@@ -11,10 +11,10 @@ Identical rows share a hash, so the scan position decides among them only
 which copies go to test, never how many; the split is therefore the same
 multiset of rows on every run over the same input.
 
-The two key columns (16 bytes a row) are computed in one scan and stored in a fresh folder
-of the session's shared checkpoint directory; the passes read that narrow
-table instead of re-reading and re-hashing every column of the input, and the
-final pass recomputes the same keys on the input scan to label each row.
+The rows are stored with their keys in a fresh folder of the session's shared checkpoint
+directory. The passes read only the two key columns (16 bytes a row), and the stored rows
+are labeled, so a scan position means the same row in every pass, however the cluster cuts
+its files.
 """
 
 from __future__ import annotations
@@ -34,10 +34,7 @@ DIGITS_PER_KEY = 64 // DIGIT_BITS
 
 
 def with_order_keys(df: DataFrame, seed: int = 42) -> DataFrame:
-    """Add the seeded content hash and the scan position of each row.
-
-    Call this directly on a scan, so positions are stable between jobs.
-    """
+    """Add the seeded content hash and the scan position of each row."""
     content = [F.col(f"`{c}`") for c in df.columns]
     return df.select(
         "*",
@@ -105,18 +102,14 @@ def assign_split(
     split_col: str = "split",
 ) -> DataFrame:
     """Add ``split_col`` = 'test' for exactly ceil(n * fraction) rows, else 'train'.
-
-    ``df`` should be a scan of stored data (or a checkpointed table), so that
-    row positions are the same in the jobs that find the cut and apply it.
     """
-    keyed = with_order_keys(df, seed)
     keys = [HASH_COL, POS_COL]
-    n = df.count()
+    rows_dir = f"{new_run_dir(df.sparkSession, 'split')}/rows"
+    keyed = with_order_keys(df, seed)
+    keyed.write.parquet(rows_dir)
+    rows = df.sparkSession.read.schema(keyed.schema).parquet(rows_dir)
+    n = rows.count()
     k = test_size(n, test_fraction)
-    keys_dir = f"{new_run_dir(df.sparkSession, 'split_keys')}/keys"
-    keyed.select(*keys).write.parquet(keys_dir)
-    threshold = kth_key(df.sparkSession.read.parquet(keys_dir), keys, k, n)
+    threshold = kth_key(rows.select(*keys), keys, k, n)
     is_test = F.lit(True) if threshold is None else _less_than(keys, threshold)
-    return keyed.withColumn(
-        split_col, F.when(is_test, F.lit("test")).otherwise(F.lit("train"))
-    ).drop(HASH_COL, POS_COL)
+    return rows.withColumn(split_col, F.when(is_test, F.lit("test")).otherwise(F.lit("train"))).drop(*keys)

@@ -29,6 +29,7 @@ from thermoguard.sources.csv_files import (
     read_labeled_csv,
     write_labeled_csv,
 )
+from thermoguard.sources.storage import replace_table
 from thermoguard.sources.tables import (
     EXPORT_LINES,
     LABELED_READINGS,
@@ -136,43 +137,43 @@ def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.select("id", json_object(raw, rename={"out_in": MSG.LOCATION_KEY}).alias("json"))
 
 
-def prepare_and_save(spark: SparkSession, raw: DataFrame, job: str, topic: str = INPUT_TOPIC) -> tuple[DataFrame, str]:
-    """Prepare raw readings, write the labeled table and publish every row.
+def prepare_and_save(spark: SparkSession, raw: DataFrame, target: str, topic: str = INPUT_TOPIC) -> DataFrame:
+    """Prepare raw readings, replace the labeled table of ``target`` and publish every row.
 
-    The labeled table is written once as Parquet (replacing earlier output),
-    then published from storage, so preparation runs once however many
-    consumers follow. Messages key the indoor/outdoor flag as ``out/in``, the
-    key the router reads, so the router can score what this job publishes.
-    Returns the stored table and the run folder.
+    The labeled table is written once, then published from storage, so preparation runs
+    once however many consumers follow. Messages key the indoor/outdoor flag as ``out/in``,
+    the key the router reads, so the router can score what this job publishes. Later
+    jobs find the table with ``read_current(spark, labeled_table(target))``.
     """
-    run = new_run_dir(spark, job)
-    prepared = prepare_readings(raw)
-    table_dir = f"{run}/labeled_readings"
-    prepared.write.mode("overwrite").parquet(table_dir)
-    stored = spark.read.parquet(table_dir)
-    publish(stored, topic=topic, root=f"{run}/topics", rename={"out_in": MSG.LOCATION_KEY})
-    return stored, run
-
-
-def prepare_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw readings to the labeled table, saved and published to the input topic."""
-    stored, _ = prepare_and_save(spark, _raw(spark, data_dir), "prepare_readings")
+    stored = replace_table(prepare_readings(raw), labeled_table(target))
+    publish(stored, topic=topic, root=f"{target}/topics", rename={"out_in": MSG.LOCATION_KEY})
     return stored
 
 
+def labeled_table(target: str) -> str:
+    return f"{target.rstrip('/')}/{LABELED_READINGS}"
+
+
+def prepare_readings_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Raw readings to the labeled table, saved and published to the input topic.
+
+    A ``target`` folder keeps the table by name; each run replaces the one before.
+    """
+    return prepare_and_save(spark, _raw(spark, data_dir), target or new_run_dir(spark, "prepare_readings"))
+
+
 def csv_scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw readings parsed from the lines of the CSV export files."""
     return parse_export_lines(read_table(spark, data_dir, EXPORT_LINES))
 
 
-def prepare_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CSV export files to the labeled table, saved and published."""
+def prepare_csv_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """CSV export files to the labeled table, saved and published (see ``prepare_readings_job``)."""
     path = f"{new_run_dir(spark, 'prepare_csv_exports')}/raw_readings"
     parsed = csv_scan_raw(spark, data_dir)
     parsed.write.parquet(path)  # the moments and the preparation both read it
     raw = spark.read.schema(parsed.schema).parquet(path)
-    stored, _ = prepare_and_save(spark, raw, "prepare_csv_exports")
-    return stored
+    return prepare_and_save(spark, raw, target or new_run_dir(spark, "prepare_csv_exports"))
 
 
 def csv_sink_labeled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,10 +156,10 @@ def _field(name: str) -> Column:
 IS_DATA = "line_no > 1 AND length(line) > 0"
 
 
-def export_texts(lines: DataFrame, width: int | None = None) -> DataFrame:
-    """The columns of raw readings as texts, from CSV lines (see ``parse_export_lines``)."""
+def export_texts(lines: DataFrame, width: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` and the columns of raw readings as texts, from CSV lines (see ``parse_export_lines``)."""
     fields = [_field(name).alias(COLUMN_NAMES.get(name, name)) for name in RAW_CSV_COLUMNS]
-    return _with_headers(lines, width).where(IS_DATA).select(*fields)
+    return _with_headers(lines, width).where(IS_DATA).select(*keep, *fields)
 
 
 def parse_export_lines(lines: DataFrame, width: int | None = None) -> DataFrame:

@@ -12,9 +12,13 @@ fractional digits.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from thermoguard.sources.storage import append_once, finish_batches
 from thermoguard.sources.tables import MESSAGE_SCHEMA, table_path
 
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -60,9 +64,14 @@ def publish(
     root: str | None = None,
     servers: str | None = None,
     rename: dict[str, str] | None = None,
+    batch: str | None = None,
 ) -> DataFrame:
     """Publish every row of ``df`` as one JSON message on ``topic``.
 
+    A topic folder takes each ``batch`` once: if a publication was lost on the way, the
+    same call again adds what is missing and no message twice. Without a name every call
+    is a batch of its own. Kafka has no such memory and gets the messages again.
+
     With ``servers`` the messages go to Kafka, which assigns partitions and
     offsets; otherwise they are appended to the topic's folder under ``root``
     as full message records (see ``append_messages``), so ``subscribe`` can
@@ -78,7 +87,7 @@ def publish(
             .save()
         )
     elif root:
-        append_messages(msgs, topic_folder(root, topic))
+        append_messages(msgs, topic_folder(root, topic), batch)
     else:
         raise ValueError("publish needs a Kafka address or a topic folder")
     return msgs
@@ -95,8 +104,8 @@ def next_offset(spark: SparkSession, folder: str) -> int:
     return 0 if top is None else int(top) + 1
 
 
-def append_messages(msgs: DataFrame, folder: str) -> None:
-    """Append ``(topic, value)`` records to a topic folder as message records.
+def append_messages(msgs: DataFrame, folder: str, batch: str | None = None) -> None:
+    """Append ``(topic, value)`` records to a topic folder as message records, each batch once.
 
     Offsets are unique and increase from one append to the next: each starts
     past the folder's highest offset and adds Spark's per-partition row ids,
@@ -104,6 +113,7 @@ def append_messages(msgs: DataFrame, folder: str) -> None:
     task's, the send time is the moment of the append, and the payload is the
     value's UTF-8 bytes. One writer per folder at a time.
     """
+    finish_batches(msgs.sparkSession, folder)  # their offsets are taken
     base = next_offset(msgs.sparkSession, folder)
     records = msgs.select(
         (F.lit(base).cast("long") + F.monotonically_increasing_id()).alias("msg_offset"),
@@ -112,7 +122,7 @@ def append_messages(msgs: DataFrame, folder: str) -> None:
         F.localtimestamp().alias("sent_at"),
         F.col("value").cast("binary").alias("payload"),
     )
-    append_segment(records, folder)
+    append_once(records, folder, batch or uuid.uuid4().hex)
 
 
 def append_segment(messages: DataFrame, folder: str) -> None:
@@ -128,6 +138,7 @@ def subscribe(
     starting_offsets: str = "earliest",
     max_files_per_trigger: int | None = FILES_PER_BATCH,
     path_glob: str | None = None,
+    schema: StructType = MESSAGE_SCHEMA,
 ) -> DataFrame:
     """An unbounded stream of the messages of a topic, from the earliest offset.
 
@@ -153,7 +164,7 @@ def subscribe(
         )
     if folder is None:
         raise ValueError("subscribe needs a Kafka address or a topic folder")
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if path_glob:
@@ -170,18 +181,22 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def table_stream(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
+    schema: StructType = MESSAGE_SCHEMA,
 ) -> DataFrame:
-    """Follow one message table of a data folder as a stream.
+    """Follow one table of a data folder, by default one of messages, as a stream.
 
     A table stored as a folder of Parquet parts is followed as that folder; a
     table stored as one file is picked out of the data folder by its name.
     """
     path = table_path(data_dir, name)
     if is_folder(spark, path):
-        return subscribe(spark, path, max_files_per_trigger=max_files_per_trigger)
+        return subscribe(spark, path, max_files_per_trigger=max_files_per_trigger, schema=schema)
     folder, file_name = path.rsplit("/", 1)
-    return subscribe(spark, folder, path_glob=file_name, max_files_per_trigger=max_files_per_trigger)
+    return subscribe(spark, folder, path_glob=file_name, max_files_per_trigger=max_files_per_trigger, schema=schema)
 
 
 def message_lines(messages: DataFrame) -> DataFrame:

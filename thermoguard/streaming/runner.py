@@ -14,6 +14,7 @@ processing-time interval instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,22 @@ def start_append(
     return _trigger(writer, trigger).start(paths.output)
 
 
+def start_batches(
+    stream: DataFrame, checkpoint: str, take: Callable[[DataFrame, str], None], trigger: str | None = "available"
+) -> StreamingQuery:
+    """Hand each micro-batch to ``take`` with its name.
+
+    A micro-batch that was lost on the way comes again under the same name, so ``take``
+    should add its results with ``append_once``.
+    """
+
+    def named(batch: DataFrame, batch_id: int) -> None:
+        take(batch, f"{batch_id:09d}")
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(named)
+    return _trigger(writer, trigger).start()
+
+
 def start_running_total(
     stream: DataFrame,
     paths: StreamPaths,
