@@ -8,8 +8,9 @@ segment, which is sent as two numbers: its key and a hash of all its bytes.
 
 - A segment that an earlier document has as a whole is settled by these numbers.
 - A segment whose key is known from another, different segment may share a part of it,
-  as happens at the ends of a passage. Only these are fetched as text. They are sorted
-  by suffix arrays, in blocks of bounded size, where equal strings stand together.
+  as happens at the ends of a passage. Only these are fetched as text. What several
+  documents may have of them is sorted by suffix arrays, in blocks of bounded size, where
+  equal strings stand together.
 - A key with too many different segments for one block is dealt to several. What is
   first in its own block is compared over all blocks by hash.
 """
@@ -87,25 +88,53 @@ def _spans(doc: np.ndarray, pos: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": doc[new], "pos": pos[new], "n": np.diff(np.append(new, len(doc)))})
 
 
+def _shared(hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether each string may also be in another document, going by its hash."""
+    order = np.argsort(hashes)
+    starts = np.flatnonzero(np.concatenate([[True], hashes[order[1:]] != hashes[order[:-1]]])[: len(order)])
+    if not len(starts):
+        return np.zeros(0, dtype=bool)
+    mixed = np.minimum.reduceat(doc[order], starts) < np.maximum.reduceat(doc[order], starts)
+    out = np.empty(len(order), dtype=bool)
+    out[order] = np.repeat(mixed, np.diff(np.append(starts, len(order))))
+    return out
+
+
 def _compare(block: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Strings of one block that an earlier document has; of split keys, also the first ones."""
-    text = b"".join(block["bytes"])
+    """Strings of one block that an earlier document has; of split keys, also the first ones.
+
+    Only stretches with strings whose hash is in several documents are sorted. Equal
+    strings have equal hashes, so none is missed, and the suffix array decides.
+    """
+    text = np.frombuffer(b"".join(block["bytes"]), dtype=np.uint8)
     sizes = block["bytes"].map(len).to_numpy()
     row = np.repeat(np.arange(len(block)), sizes)
     offset = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    order = np.array(suffix_array(text), dtype=np.int64)
-    order = order[offset[order] + length <= sizes[row[order]]]
-    strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, dtype=np.uint8), length)[order]
-    starts = np.flatnonzero(np.concatenate([[True], (strings[1:] != strings[:-1]).any(axis=1)]))
-    doc = block["doc_id"].to_numpy()[row[order]]
-    pos = block["pos"].to_numpy()[row[order]] + offset[order]
-    first = np.repeat(np.minimum.reduceat(doc, starts), np.diff(np.append(starts, len(order))))
-    found = _spans(doc[doc > first], pos[doc > first]).assign(a=None, b=None)
-    open_ = (doc == first) & block["split"].to_numpy()[row[order]]
-    if open_.any():
-        whole = _string_hashes(np.frombuffer(text, dtype=np.uint8), (length,))[0][order[open_]]
+    doc, pos = block["doc_id"].to_numpy()[row], block["pos"].to_numpy()[row] + offset
+    whole = _string_hashes(text, (length,))[0]
+    places = np.flatnonzero(offset + length <= sizes[row])
+    shared = _shared(whole[places], doc[places])
+    wanted = np.zeros(len(text), dtype=bool)
+    wanted[places[shared]] = True
+
+    cover = np.zeros(len(text) + 1, dtype=np.int32)
+    np.add.at(cover, places[shared], 1)
+    np.add.at(cover, places[shared] + length, -1)
+    kept = np.flatnonzero(np.cumsum(cover)[:-1])
+    order = kept[np.array(suffix_array(text[kept].tobytes()), dtype=np.int64)]
+    order = order[wanted[order]]
+    strings = np.lib.stride_tricks.sliding_window_view(text, length)
+    own = strings[order]
+    starts = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]).any(axis=1)])[: len(order)])
+    first = np.repeat(np.minimum.reduceat(doc[order], starts), np.diff(np.append(starts, len(order)))) if len(order) else doc[order]
+    later = order[doc[order] > first]
+    found = _spans(doc[later], pos[later]).assign(a=None, b=None)
+    split = block["split"].to_numpy()[row]
+    open_ = np.concatenate([order[doc[order] == first], places[~shared]])
+    open_ = open_[split[open_]]
+    if len(open_):
         other = _mixed(strings[open_].astype(np.uint64) @ (_BYTE_HASHES[:length] ^ _FACTOR))
-        rest = pd.DataFrame({"doc_id": doc[open_], "pos": pos[open_], "n": 1, "a": whole.view(np.int64), "b": other.view(np.int64)})
+        rest = pd.DataFrame({"doc_id": doc[open_], "pos": pos[open_], "n": 1, "a": whole[open_].view(np.int64), "b": other.view(np.int64)})
         found = pd.concat([found, rest]) if len(found) else rest
     return found.astype({"a": "Int64", "b": "Int64"})
 
