@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from thermoguard.llm.neighbours import embedding_neighbours, nearest_neighbours
 
@@ -41,9 +42,11 @@ def test_few_rows(frame):
     assert found(nearest_neighbours(docs.where("false"), docs.where("false"))) == {}
 
 
-def test_recall(spark, data_root):
-    folder = f"{data_root}/sf0.1"
-    rows = [(r["vec_id"], r["embedding"]) for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect()]
+@pytest.mark.parametrize("name", ["sf0.1", "sf0.01", "odd"])
+def test_recall(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    usable = lambda v: v and len(v) == 64 and all(x is not None and np.isfinite(x) for x in v) and any(v)
+    rows = [(r["vec_id"], r["embedding"]) for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect() if usable(r["embedding"])]
     ids, vectors = np.array([r[0] for r in rows]), np.array([r[1] for r in rows], dtype=np.float64)
     got = found(embedding_neighbours(spark, folder))
     assert set(got) == {i for i in ids.tolist() if i % 20 == 0}
@@ -53,3 +56,11 @@ def test_recall(spark, data_root):
         scores[at] = -np.inf
         hits += len(set(ids[np.argsort(-scores)[:20]].tolist()) & set(got[int(ids[at])]))
     assert hits / (20 * len(got)) >= 0.9, hits / (20 * len(got))
+
+
+def test_queries_of_other_lengths_take_no_part(frame):
+    rows = [(i, [float(i), 1.0, 2.0]) for i in range(1, 9)]
+    asked = [(100, [1.0, 2.0]), (101, [2.0, 1.0]), (3, rows[2][1])]
+    schema = "vec_id long, embedding array<double>"
+    got = nearest_neighbours(frame(rows, schema), frame(asked, schema), k=2).collect()
+    assert {(r["query_id"], r["rank"], r["vec_id"]) for r in got} == {(3, 1, 8), (3, 2, 7)}

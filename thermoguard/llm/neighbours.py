@@ -25,13 +25,15 @@ BLOCK = 4096
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """(vec_id, embedding) without rows that have no id or no direction.
 
-    Vectors that are null, all zero, or hold null or non-finite components go, and so
-    do those of another length than most.
+    Vectors that are null, all zero, or hold null or non-finite components go.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    sizes = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return rows.where(F.size("embedding") == (sizes["n"] if sizes else 0))
+    return vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+
+
+def _usual_length(vectors: DataFrame) -> int:
+    sizes = vectors.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
+    return sizes["n"] if sizes else 0
 
 
 def _search(queries: pd.DataFrame, posted: pd.DataFrame, k: int, share: float) -> pd.DataFrame:
@@ -52,19 +54,21 @@ def _search(queries: pd.DataFrame, posted: pd.DataFrame, k: int, share: float) -
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, *, k: int = 20, pivots: int = 64, posted: int = 3, probed: int = 18, share: float = 0.8
+    vectors: DataFrame, queries: DataFrame, *, k: int = 20, pivots: int = 256, posted: int = 8, probed: int = 48, share: float = 0.25
 ) -> DataFrame:
     """(query_id, rank, vec_id, score) for each row of ``queries``, nearest first.
 
     Both tables have vec_id and embedding; see ``usable_vectors`` for the rows that
-    take part. ``score`` is the inner product; ties go to the smaller vec_id, and a query
+    take part. Those of another length than most of ``vectors`` don't. ``score`` is the inner product; ties go to the smaller vec_id, and a query
     never finds its own id. Each vector is posted under its first ``posted`` of the
     ``pivots``, each query opens ``probed`` files and compares the ``share`` of each that
     is nearest by footrule. More of any of these finds more of the true neighbours.
     """
     spark = vectors.sparkSession
     rows = stored(usable_vectors(vectors), "neighbours")
-    asked = stored(usable_vectors(queries), "neighbours")
+    usual = F.size("embedding") == _usual_length(rows)
+    rows = rows.where(usual)
+    asked = stored(usable_vectors(queries).where(usual), "neighbours")
     chosen = rows.select("embedding").distinct().orderBy(F.xxhash64("embedding"), "embedding").limit(pivots).collect()
     centres = np.array([r["embedding"] for r in chosen], dtype=np.float64)
     shared = spark.sparkContext.broadcast(centres)
