@@ -1,8 +1,11 @@
 """From raw documents to token ids for language-model training, in five stages.
 
-Each stage takes all documents that the stage before it kept and has the columns of
-``documents``; the last adds their ids. ``run`` writes every stage's result and
-reads it again, so that a lost executor never costs more than the stage at work.
+Each stage takes all documents that the stage before it kept and gives back all of their
+columns, whatever their names; the last adds their ids. ``run`` writes every stage's result
+and reads it again, so that a lost executor never costs more than the stage at work.
+
+Null and empty texts have no letters, so the first stage drops them; the other stages would
+keep them as they are. Repeated rows count as near-duplicates if their ids differ.
 """
 
 from __future__ import annotations
@@ -21,10 +24,11 @@ from thermoguard.llm.storage import stored, table
 # Bytes of documents that Spark hands to Python at once. By default it counts rows
 # alone, and whole documents may be long: that many would fill a small executor.
 BYTES_PER_BATCH = 1024 * 1024
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _small_batches(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_PER_BATCH))
+    spark.conf.set(BATCH_SETTING, str(BYTES_PER_BATCH))
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -34,7 +38,8 @@ def _measured(docs: DataFrame) -> DataFrame:
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without letters and texts unlike every language of the corpus."""
     _small_batches(spark)
-    return identify_language(docs, fit_language_model(docs)).where("NOT rejected").select(*docs.columns)
+    own = docs.select(F.struct("*").alias("row"), "text")
+    return identify_language(own, fit_language_model(docs)).where("NOT rejected").select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,9 +62,10 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the piece ids of each text and their number."""
+    """Add the piece ids of each text and their number, as ``ids`` and ``n_ids``, which replace columns of these names."""
     _small_batches(spark)
-    return with_pieces(docs, read_model()).drop("restored")
+    own = docs.drop("ids", "n_ids").select(F.struct("*").alias("row"), "text")
+    return with_pieces(own, read_model()).select("row.*", "ids", "n_ids")
 
 
 STAGES = [
@@ -74,6 +80,10 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of a data folder."""
     docs = table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), "corpus_pipeline")
+    before = spark.conf.get(BATCH_SETTING)
+    try:
+        for _, stage in STAGES:
+            docs = stored(stage(spark, docs, data_dir), "corpus_pipeline")
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
     return docs

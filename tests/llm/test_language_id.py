@@ -1,6 +1,26 @@
+import math
+import random
+from collections import Counter
+
+import numpy as np
 from pyspark.sql import functions as F
 
-from thermoguard.llm.language_id import document_languages, fit_language_model, identify_language
+from thermoguard.llm.language_id import BUCKETS, document_languages, fit_language_model, identify_language
+
+
+
+def grams(text):
+    t = f" {text} "
+    return [t[i : i + k] for k in (2, 3) for i in range(len(t) - k + 1)]
+
+
+def ngram_counts_of(gram):
+    """The bucket of one n-gram: what a longer text has more with it than without."""
+    c = np.frombuffer(gram.encode("utf-32-le"), dtype=np.uint32)
+    pair = c[:-1] * np.uint32(0x9E3779B1) + c[1:] * np.uint32(0x85EBCA6B)
+    h = pair if len(c) == 2 else pair[:1] * np.uint32(5) + c[2:] * np.uint32(0xC2B2AE35)
+    return np.bincount((h ^ (h >> 15)) & (BUCKETS - 1), minlength=BUCKETS)
+
 
 EN = ["the house is on the hill and the road goes there", "this is what they have said about the weather"]
 DE = ["das haus steht auf dem berg und die strasse geht dorthin", "sie haben gesagt dass das wetter schlecht wird"]
@@ -18,6 +38,36 @@ def test_languages_odd_rows_and_clashing_names(frame):
     assert got[3] == got[4] == got[5] == ("und", True)
     assert got[6][1] and got[6][0] in model.languages
     assert all(0 <= r["score"] <= 1 for r in found.collect())
+    numbers = [(i, x, "q") for i, x in enumerate(["²", "½ 5", "① 7", "Ⅷ", "_"])]
+    assert {tuple(r)[3:] for r in identify_language(frame(numbers, "doc_id long, text string, q string"), model).collect()} == {("und", 0.0, True)}
+
+
+def test_short_texts_and_the_label_und_are_kept(frame):
+    rows = [(i, t, lang) for i, (lang, t) in enumerate([*[("en", t) for t in EN], *[("und", t) for t in DE]] * 5)]
+    model = fit_language_model(frame(rows, "doc_id long, text string, lang string"))
+    asked = frame([(i, t) for i, t in enumerate(["the", "on", "hill.", DE[0], "das", "zhgkqx wvjjpq xxzqk vqqpz"])], "doc_id long, text string")
+    got = {r["doc_id"]: (r["lang_pred"], r["rejected"]) for r in identify_language(asked, model).collect()}
+    assert not any(got[i][1] for i in range(5)) and got[3] == ("und", False) and got[5][1]
+
+
+def test_equals_comparing_with_every_centroid(frame):
+    r = random.Random(6)
+    words = {"en": " ".join(EN).split(), "de": " ".join(DE).split()}
+    docs = [(i, " ".join(r.choice(words[lang]) for _ in range(r.randint(1, 30))), lang) for i, lang in enumerate(["en", "de"] * 60)]
+    model = fit_language_model(frame(docs, "doc_id long, text string, lang string"), centroids_per_language=3)
+    seen = [set(grams(t)) for _, t, _ in docs]
+    idf = lambda g: math.log((1 + len(docs)) / (1 + sum(g in s for s in seen))) + 1
+    places = {g: i for g in set().union(*seen) for i in [int(np.flatnonzero(ngram_counts_of(g))[0])]}
+    known = {g: idf(g) for g in places}
+    assert len(set(places.values())) > 0.95 * len(places)  # few n-grams share a bucket
+    right = 0
+    for r_ in identify_language(frame(docs, "doc_id long, text string, lang string"), model).collect():
+        weights = {g: math.log1p(n) * known[g] for g, n in Counter(grams(r_["text"])).items()}
+        norm = math.sqrt(sum(w * w for w in weights.values()))
+        cosines = [(sum(w * float(c[places[g]]) for g, w in weights.items()) / norm, lang) for lang, c in zip(model.languages, model.centroids)]
+        assert abs(max(cosines)[0] - r_["score"]) < 0.05
+        right += max(cosines)[1] == r_["lang_pred"]
+    assert right >= 0.98 * len(docs)
 
 
 def test_nothing_to_learn_from(frame):

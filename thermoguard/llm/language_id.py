@@ -9,7 +9,7 @@ centroid is too far away, the text is marked as rejected.
 
 Null texts and texts without a letter get ``und``, score 0, and are rejected.
 Languages that are null teach nothing. With nothing to learn from, every text
-gets ``und``. Ties go to the language that sorts first.
+gets ``und``, and those with letters are kept. Ties go to the language that sorts first.
 """
 
 from __future__ import annotations
@@ -27,7 +27,10 @@ from thermoguard.llm.storage import table
 
 BUCKETS = 4096
 UNDETERMINED = "und"
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+# Cosines grow with the square root of a text's distinct n-grams, until it has about so many.
+ENOUGH_NGRAMS = 100
+# Numbers such as ² and ½ are no letters either.
+_NOT_LETTERS = re.compile(r"[\W\d_" + "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal()) + "]+")
 
 
 @dataclass(frozen=True)
@@ -121,30 +124,29 @@ def fit_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel, *, min_cosine: float = 0.15) -> DataFrame:
     """Add ``lang_pred``, ``score`` (the cosine, 0 to 1) and ``rejected`` to ``docs``.
 
-    Columns of ``docs`` with these names are replaced. ``rejected`` marks texts whose
-    nearest centroid has a cosine under ``min_cosine``.
+    Columns of ``docs`` with these names are replaced. ``rejected`` marks texts without
+    letters, and those whose nearest centroid has a cosine under ``min_cosine``; short texts
+    have few n-grams in common with any centroid, so their limit is lower.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def nearest(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         m = shared.value
         for batch in texts:
-            names, scores = [UNDETERMINED] * len(batch), np.zeros(len(batch))
+            names, scores, rejected = [UNDETERMINED] * len(batch), np.zeros(len(batch)), np.ones(len(batch), dtype=bool)
             for at in range(0, len(batch), 256):
                 counts = {at + i: c for i, t in enumerate(batch.iloc[at : at + 256]) if (c := ngram_counts(t)) is not None}
+                rejected[list(counts)] = False
                 if counts and m.languages:
                     cosines = _vectors(list(counts.values()), m.idf) @ m.centroids.T
                     for i, best, x in zip(counts, cosines.argmax(axis=1), cosines.max(axis=1), strict=True):
                         names[i], scores[i] = m.languages[best], min(max(float(x), 0.0), 1.0)
-            yield pd.DataFrame({"lang_pred": names, "score": scores})
+                        rejected[i] = x < min_cosine * min(1.0, np.count_nonzero(counts[i]) / ENOUGH_NGRAMS) ** 0.5
+            yield pd.DataFrame({"lang_pred": names, "score": scores, "rejected": rejected})
 
     found = docs.withColumn("lang_pred", nearest(F.col("text")))
-    return (
-        found.withColumn("score", F.col("lang_pred.score"))
-        .withColumn("lang_pred", F.col("lang_pred.lang_pred"))
-        .withColumn("rejected", (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_cosine))
-    )
+    return found.withColumns({c: F.col(f"lang_pred.{c}") for c in ("score", "rejected", "lang_pred")})
 
 
 def is_held_out(remainder: int, divisor: int) -> Column:
