@@ -100,6 +100,38 @@ def _shared(hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return out
 
 
+def _first_documents(text: np.ndarray, row: np.ndarray, doc: np.ndarray, kept: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the strings in the ``kept`` stretches of ``text``, with the first document of each string.
+
+    Stretches that are the same, as those of a passage mostly are, are sorted once.
+    """
+    starts = np.flatnonzero(np.concatenate([[True], (np.diff(kept) > 1) | (np.diff(row[kept]) > 0)])[: len(kept)])
+    if not len(starts):
+        return kept, kept
+    sizes = np.diff(np.append(starts, len(kept)))
+    begins, known = kept[starts], {}
+    kind = np.array([known.setdefault(text[a : a + n].tobytes(), len(known)) for a, n in zip(begins, sizes, strict=True)])
+    earliest = np.full(len(known), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, kind, doc[begins])
+
+    lengths = np.array([len(x) for x in known])
+    own = np.repeat(np.arange(len(known)), lengths)
+    offset = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    distinct = b"".join(known)
+    order = np.array(suffix_array(distinct), dtype=np.int64)
+    order = order[offset[order] + length <= lengths[own[order]]]
+    strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(distinct, dtype=np.uint8), length)[order]
+    groups = np.flatnonzero(np.concatenate([[True], (strings[1:] != strings[:-1]).any(axis=1)]))
+    first = np.repeat(np.minimum.reduceat(earliest[own[order]], groups), np.diff(np.append(groups, len(order))))
+
+    # Every stretch of a kind has its strings.
+    members = np.argsort(kind, kind="stable")
+    count = np.bincount(kind)
+    times = count[own[order]]
+    which = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat((np.cumsum(count) - count)[own[order]], times)
+    return begins[members[which]] + np.repeat(offset[order], times), np.repeat(first, times)
+
+
 def _compare(block: pd.DataFrame, length: int) -> pd.DataFrame:
     """Strings of one block that an earlier document has; of split keys, also the first ones.
 
@@ -121,12 +153,9 @@ def _compare(block: pd.DataFrame, length: int) -> pd.DataFrame:
     np.add.at(cover, places[shared], 1)
     np.add.at(cover, places[shared] + length, -1)
     kept = np.flatnonzero(np.cumsum(cover)[:-1])
-    order = kept[np.array(suffix_array(text[kept].tobytes()), dtype=np.int64)]
-    order = order[wanted[order]]
+    order, first = _first_documents(text, row, doc, kept, length)
+    order, first = order[wanted[order]], first[wanted[order]]
     strings = np.lib.stride_tricks.sliding_window_view(text, length)
-    own = strings[order]
-    starts = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]).any(axis=1)])[: len(order)])
-    first = np.repeat(np.minimum.reduceat(doc[order], starts), np.diff(np.append(starts, len(order)))) if len(order) else doc[order]
     later = order[doc[order] > first]
     found = _spans(doc[later], pos[later]).assign(a=None, b=None)
     split = block["split"].to_numpy()[row]
