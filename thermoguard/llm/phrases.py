@@ -33,8 +33,10 @@ from pyspark.sql import functions as F
 from thermoguard.llm.storage import stored, table
 
 LONGEST = 4
-# Phrases extended in one pass; every task gets them as hashes of 8 bytes.
+# Phrases extended in one pass; every task gets them as hashes of 8 bytes. The first pass
+# takes fewer: it settles enough to know which of the others are worth extending.
 PHRASES_PER_PASS = 500_000
+PHRASES_AT_FIRST = 20_000
 # Bits that mark frequent words, or pairs of words. Others pass as well where they share a bit.
 MARKS = 2**26
 # Words counted together in a task, and words whose hashes it remembers.
@@ -269,6 +271,7 @@ def mine_phrases(docs: DataFrame, *, top: int = 2000, least: int = 30, inside_pe
 
     phrases = counts.where(F.size("phrase") > 1).withColumn("done", F.lit(False))
     single = counts.where(F.size("phrase") == 1)
+    most = min(PHRASES_AT_FIRST, PHRASES_PER_PASS)
     while True:
         scored = stored(_scored(phrases, single.unionByName(phrases.select(*_PHRASE, "a"))), "phrases")
         surviving = stored(_surviving(scored, inside_percent), "phrases")
@@ -276,10 +279,11 @@ def mine_phrases(docs: DataFrame, *, top: int = 2000, least: int = 30, inside_pe
         limits = surviving.withColumn("place", place).where(F.col("place") <= top).where(F.col("place") == top).select("lang", F.col("score").alias("limit"))
         limits = stored(limits, "phrases")
         waiting = scored.where(~F.col("done") & (F.size("phrase") < LONGEST)).join(F.broadcast(limits), "lang", "left")
-        frontier = waiting.where("limit IS NULL OR bound >= limit").orderBy(F.desc("bound"), *_PHRASE).limit(PHRASES_PER_PASS)
+        frontier = waiting.where("limit IS NULL OR bound >= limit").orderBy(F.desc("bound"), *_PHRASE).limit(most)
         picked = stored(frontier.select(*_PHRASE, "a", F.lit(True).alias("done")), "phrases")
         if picked.isEmpty():
             break
+        most = PHRASES_PER_PASS
         new = _extensions(coded, picked, marks, least).withColumn("done", F.lit(False))
         every = scored.select(*_PHRASE, "a", "done").unionByName(picked).unionByName(new)
         phrases = stored(every.groupBy(*_PHRASE).agg(F.max("a").alias("a"), F.bool_or("done").alias("done")), "phrases")
