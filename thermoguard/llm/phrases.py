@@ -40,9 +40,9 @@ PHRASES_AT_FIRST = 20_000
 # Bits that mark frequent words, or pairs of words. Others pass as well where they share a bit.
 MARKS = 2**26
 # Words counted together in a task, and words whose hashes it remembers.
-WORDS_PER_COUNT = 1_000_000
+WORDS_PER_COUNT = 300_000
 WORDS_KNOWN = 200_000
-ROWS_PER_BATCH = 100_000
+ROWS_PER_BATCH = 50_000
 _UPPER, _LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
 # Characters that end a piece of text. As none is part of a word, a dot can stand for all.
 _ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -100,8 +100,9 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
     total = 0
     for batch in batches:
         for lang, words in zip(batch["lang"], batch["words"], strict=True):
-            waiting.setdefault(lang.as_py(), []).append(words.as_py())
-            total += len(words.as_py()) // 8
+            codes = words.as_py()
+            waiting.setdefault(lang.as_py(), []).append(codes)
+            total += len(codes) // 8
             if total >= WORDS_PER_COUNT:
                 while waiting:
                     own, parts = waiting.popitem()
