@@ -175,15 +175,11 @@ class PieceCodec:
         for word in [text] if self.words is None else self.words.findall(text):
             ids = known.get(word)
             if ids is None:
-                if len(word) > block:
-                    found.append(array("i", self.stream(word[i : i + block] for i in range(0, len(word), block))).tobytes())
-                    continue
-                last = ["", *word]
-                self._extend(word, last, 0)
-                ids = array("i", self._path(last, len(word))).tobytes()
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                known[word] = ids
+                ids = array("i", self.stream(word[i : i + block] for i in range(0, len(word), block))).tobytes()
+                if len(word) <= block:
+                    if len(known) >= REMEMBERED:
+                        known.clear()
+                    known[word] = ids
             found.append(ids)
         return np.frombuffer(b"".join(found), dtype=np.int32)
 
