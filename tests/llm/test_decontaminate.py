@@ -37,6 +37,18 @@ def test_equals_plain_search(frame):
         assert got == {i: plain(t, items, 5) for i, t in docs}
 
 
+def test_copies_and_long_items(frame):
+    """Many items of one text, and one that is far longer than an automaton takes."""
+    rng = random.Random(5)
+    long = " ".join(f"w{rng.randrange(400)}" for _ in range(900))
+    items = [(i, "One, two three four FIVE six" if i % 2 else "one two three four five six") for i in range(300)] + [(300, long), (301, "w1 w2")]
+    cut = long.split()
+    docs = [(i, " ".join(["x", *cut[i * 9 : i * 9 + 7], "y"])) for i in range(99)] + [(99, "zero one two three four five six"), (100, long)]
+    found = find_passages(frame(docs, "doc_id long, text string"), frame(items, "item_id long, text string"), window=5, words_per_automaton=400)
+    got = {r[0]: tuple(r[1:]) for r in found.select("doc_id", "n_words", hit_words(), "hit_items").collect()}
+    assert got == {i: plain(t, items, 5) for i, t in docs}
+
+
 def test_no_items_and_no_documents(frame):
     docs, items = frame([(1, "a b c")], "doc_id long, text string"), frame([(1, "a b c")], "item_id long, text string")
     assert find_passages(docs, items.where(F.lit(False))).first()["hit_items"] == []

@@ -32,32 +32,36 @@ def words_of(text: bytes | None) -> list[bytes]:
 
 
 class PassageAutomaton:
-    """Suffix automaton of several items; reports windows of ``window`` words and short items."""
+    """Suffix automaton of several texts; reports windows of ``window`` words and short texts.
 
-    def __init__(self, items: Sequence[tuple[str | None, bytes | None]], window: int):
+    Each text comes with the names of all items that hold it.
+    """
+
+    def __init__(self, items: Sequence[tuple[Sequence[str], bytes | None]], window: int):
         self.window, self.vocabulary = window, {}
+        self.names = [names for names, _ in items]
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
         listed = []
-        for name, text in items:
+        for place, (_, text) in enumerate(items):
             tokens = [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words_of(text)]
             if tokens:
-                listed.append((name, tokens))
+                listed.append((place, tokens))
                 last = 0
                 for t in tokens:
                     last = self._extend(last, t)
-        # Names of the items that hold the window ending in a state, and of the short
-        # items that are a state's suffix, with their lengths.
+        # Places of the texts that hold the window ending in a state, and of the short
+        # texts that are a state's suffix, with their lengths.
         self.holders: dict[int, set] = {}
         self.short: dict[int, set] = {}
-        for name, tokens in listed:
+        for place, tokens in listed:
             v = 0
             for n, t in enumerate(tokens, 1):
                 v = self.next[v][t]
                 if n >= window:
-                    self.holders.setdefault(self._window_state(v), set()).add(name)
+                    self.holders.setdefault(self._window_state(v), set()).add(place)
             if len(tokens) < window:
-                self.short.setdefault(v, set()).add((len(tokens), name))
+                self.short.setdefault(v, set()).add((len(tokens), place))
         for v in sorted(range(1, len(self.link)), key=self.length.__getitem__):
             if above := self.short.get(self.link[v]):
                 self.short[v] = self.short.get(v, set()) | above
@@ -100,7 +104,7 @@ class PassageAutomaton:
         """Hit words as [start, end) spans in order, and the names of the items found."""
         nxt, link, length, short, window = self.next, self.link, self.length, self.short, self.window
         spans: list[list[int]] = []
-        names: set = set()
+        found: set[int] = set()
         v = run = 0
         for i, t in enumerate(map(self.vocabulary.get, words)):
             if t is None:
@@ -121,17 +125,17 @@ class PassageAutomaton:
             hit = 0
             if run >= window:
                 hit = run
-                names |= self.holders[self._window_state(v)]
-            for n, name in short.get(v, ()):
+                found |= self.holders[self._window_state(v)]
+            for n, place in short.get(v, ()):
                 if n <= run:
                     hit = max(hit, n)
-                    names.add(name)
+                    found.add(place)
             if hit:
                 start = i + 1 - hit
                 while spans and start <= spans[-1][1]:
                     start = min(start, spans.pop()[0])
                 spans.append([start, i + 1])
-        return spans, names
+        return spans, {name for place in found for name in self.names[place]}
 
 
 def _merged(spans: list[list[int]]) -> list[list[int]]:
@@ -159,13 +163,34 @@ def _scanner(shared: Broadcast):
                 spans, found = automaton.scan(words)
                 if len(a):
                     spans = _merged(spans + [list(x) for x in zip(a.tolist(), b.tolist(), strict=True)])
-                found = sorted({x for x in found if x is not None} | set(known))
+                found = sorted(found | set(known))
                 rows.append((len(words), [x[0] for x in spans], [x[1] for x in spans], found))
             yield pd.DataFrame(rows, columns=["n", "a", "b", "items"])
 
     return scan
 
 
+def _folded_items(items: DataFrame, window: int, most: int) -> DataFrame:
+    """(names, text, size): each distinct text once, with the ids of the items that hold it.
+
+    Items of over ``most`` words are cut into texts that overlap by a word less than a
+    window, so that no window is lost. Ids of copies are dealt to several rows, which keeps
+    each near ``most`` ids. ``size`` counts the words and ids of a row.
+    """
+    step = max(1, most - window + 1)
+
+    @F.pandas_udf("array<binary>")
+    def cut(texts: pd.Series) -> pd.Series:
+        found = map(words_of, texts)
+        return pd.Series([[b" ".join(w[i : i + step + window - 1]) for i in range(0, max(1, len(w) - window + 1), step) if w] for w in found], dtype=object)
+
+    texts = stored(items.select(F.col("item_id").cast("string"), F.explode(cut(F.col("text").cast("binary"))).alias("text")), "decontaminate")
+    deal = F.pmod(F.xxhash64("item_id"), F.lit(-(-texts.count() // most) or 1))
+    folded = texts.groupBy("text", deal.alias("deal")).agg(F.collect_set("item_id").alias("names"))
+    words = F.size(F.split(F.col("text").cast("string"), " "))
+    return stored(folded.select("names", "text", "deal", (words + F.size("names")).cast("long").alias("size")), "decontaminate")
+
+
 def find_passages(
     docs: DataFrame, items: DataFrame, *, window: int = 10, words_per_automaton: int = 200_000
 ) -> DataFrame:
@@ -177,17 +202,16 @@ def find_passages(
     empty texts have no words. An item without words is never found; one without an
     id still marks its words as hit.
 
-    Items are dealt by a hash of their text to as many automata as keep each near
-    ``words_per_automaton`` words, so that the broadcast automaton has a bounded size;
-    the documents are read once for each.
+    Equal items are folded into one. Items are dealt by a hash to as many automata as keep
+    each near ``words_per_automaton`` words and ids, so that the broadcast automaton has a
+    bounded size; the documents are read once for each.
     """
-    items = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary").alias("text"))
-    size = items.agg(F.sum(F.size(F.split(F.col("text").cast("string"), "[^0-9A-Za-z\\x{80}-\\x{10FFFF}]+")))).first()[0]
-    parts = -(-(size or 1) // words_per_automaton)
+    items = _folded_items(items, window, max(window, words_per_automaton // 10))
+    parts = -(-(items.agg(F.sum("size")).first()[0] or 1) // words_per_automaton)
     none = F.array().cast("array<int>")
     docs = docs.withColumns({"n_words": F.lit(0).cast("long"), "hit_from": none, "hit_to": none, "hit_items": F.array().cast("array<string>")})
     for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()  # near words_per_automaton words
+        own = items.where(F.pmod(F.xxhash64("text", "deal"), F.lit(parts)) == part).select("names", "text").collect()  # near words_per_automaton
         shared = docs.sparkSession.sparkContext.broadcast(PassageAutomaton([tuple(r) for r in own], window))
         docs = docs.withColumn("hit_items", _scanner(shared)(F.col("text").cast("binary"), "hit_from", "hit_to", "hit_items"))
         docs = docs.withColumns({"n_words": F.col("hit_items.n"), "hit_from": F.col("hit_items.a"), "hit_to": F.col("hit_items.b"), "hit_items": F.col("hit_items.items")})
