@@ -166,9 +166,9 @@ def _marks(phrases: DataFrame, places: Column) -> np.ndarray:
     """MARKS bits, in words of 64, in which the bit of each phrase is set."""
     place = places.bitwiseAND(F.lit(MARKS - 1))
     bit = F.expr("shiftleft(1L, CAST(place & 63 AS INT))")
-    found = phrases.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    found = phrases.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     marks = np.zeros(MARKS // 64, dtype=np.int64)
-    marks[found["at"]] = found["bits"]
+    marks[found["at"].to_numpy()] = found["bits"].to_numpy()
     return marks.view(np.uint64)
 
 
@@ -199,11 +199,11 @@ def _extender(picked: dict[int, np.ndarray], marks: np.ndarray) -> Callable[[Ite
 def _extensions(coded: DataFrame, picked: DataFrame, marks: np.ndarray, least: int) -> DataFrame:
     """(lang, phrase, a): frequent phrases that are one word longer than those of ``picked``."""
     hashes = {}
-    rows = picked.select("phrase").toPandas()["phrase"]  # at most PHRASES_PER_PASS
+    phrases = picked.select("phrase").toArrow()["phrase"]  # at most PHRASES_PER_PASS
     for size in range(2, LONGEST):
-        own = [p for p in rows if len(p) == size]
-        if own:
-            hashes[size] = np.unique(_chained(list(np.array(own, dtype=np.int64).view(np.uint64).T)))
+        own = pc.list_flatten(phrases.filter(pc.equal(pc.list_value_length(phrases), size))).to_numpy()
+        if len(own):
+            hashes[size] = np.unique(_chained(list(own.view(np.uint64).reshape(-1, size).T)))
     schema = "lang string, w0 long, w1 long, w2 long, w3 long, begins boolean, n long"
     words = ["w0", "w1", "w2", "w3"]
     # A phrase may extend one picked phrase at its end and another at its beginning.
