@@ -18,13 +18,7 @@ from thermoguard.llm.language_id import fit_language_model, identify_language
 from thermoguard.llm.pieces import read_model, with_pieces
 from thermoguard.llm.secrets import remove_secrets
 from thermoguard.llm.simhash import near_duplicates
-from thermoguard.llm.storage import stored, table
-
-
-# Bytes of documents that Spark hands to Python at once. By default it counts rows
-# alone, and whole documents may be long: that many would fill a small executor.
-BYTES_PER_BATCH = 1024 * 1024
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+from thermoguard.llm.storage import BATCH_SETTING, BYTES_PER_BATCH, small_batches, stored, table
 
 
 def _small_batches(spark: SparkSession) -> None:
@@ -80,10 +74,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of a data folder."""
     docs = table(spark, data_dir, "documents")
-    before = spark.conf.get(BATCH_SETTING)
-    try:
+    with small_batches(spark):
         for _, stage in STAGES:
             docs = stored(stage(spark, docs, data_dir), "corpus_pipeline")
-    finally:
-        spark.conf.set(BATCH_SETTING, before)
     return docs

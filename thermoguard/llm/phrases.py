@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermoguard.llm.storage import stored, table
+from thermoguard.llm.storage import small_batches, stored, table
 
 LONGEST = 4
 # Phrases extended in one pass; every task gets them as hashes of 8 bytes. The first pass
@@ -245,16 +245,8 @@ def _surviving(scored: DataFrame, inside_percent: int) -> DataFrame:
     return settled.join(longer, _PHRASE, "left").where(~mostly).select(*_PHRASE, "a", "cut.*")
 
 
-def mine_phrases(docs: DataFrame, *, top: int = 2000, least: int = 30, inside_percent: int = 80) -> DataFrame:
-    """The best phrases of each language of ``docs`` (lang, text).
-
-    Gives lang, rank (from 1), phrase, its count a, the counts l and r of both parts at the
-    lowest cut, n (all words of the language) and score. Phrases that occur less than
-    ``least`` times are no candidates; one that has ``inside_percent`` of its occurrences, or
-    more, inside one longer candidate is dropped. Equal scores are put in order by a, then by
-    phrase. Null languages count as ``und``; null and empty texts have no words. Repeated rows
-    count each time.
-    """
+def _settled(docs: DataFrame, top: int, least: int, inside_percent: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Surviving phrases as hashes, each language's lowest score to keep, the word behind each hash, and all words per language."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
     stored_codes = stored(texts.mapInArrow(_coded, "lang string, words binary, hash long, word binary"), "phrases")
     coded = stored_codes.where("words IS NOT NULL").select("lang", "words")
@@ -288,7 +280,21 @@ def mine_phrases(docs: DataFrame, *, top: int = 2000, least: int = 30, inside_pe
         new = _extensions(coded, picked, marks, least).withColumn("done", F.lit(False))
         every = scored.select(*_PHRASE, "a", "done").unionByName(picked).unionByName(new)
         phrases = stored(every.groupBy(*_PHRASE).agg(F.max("a").alias("a"), F.bool_or("done").alias("done")), "phrases")
+    return surviving, limits, names, totals
+
 
+def mine_phrases(docs: DataFrame, *, top: int = 2000, least: int = 30, inside_percent: int = 80) -> DataFrame:
+    """The best phrases of each language of ``docs`` (lang, text).
+
+    Gives lang, rank (from 1), phrase, its count a, the counts l and r of both parts at the
+    lowest cut, n (all words of the language) and score. Phrases that occur less than
+    ``least`` times are no candidates; one that has ``inside_percent`` of its occurrences, or
+    more, inside one longer candidate is dropped. Equal scores are put in order by a, then by
+    phrase. Null languages count as ``und``; null and empty texts have no words. Repeated rows
+    count each time.
+    """
+    with small_batches(docs.sparkSession):
+        surviving, limits, names, totals = _settled(docs, top, least, inside_percent)
     best = surviving.join(F.broadcast(limits), "lang", "left").where("limit IS NULL OR score >= limit")
     placed = best.select("*", F.posexplode("phrase").alias("at", "hash"))
     # A few thousand words for each language; a word has its text from many tasks.
