@@ -20,6 +20,19 @@ def test_pairs_count_together(frame):
     assert found.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0] > 0.97
 
 
+def test_words_that_tell_nothing_alone(frame):
+    """One of two words is toxic, but both or neither are not: each is as common in toxic texts as in others."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(1600):
+        a, b = i // 2 % 2 == 1, i // 4 % 2 == 1
+        filler = " ".join(rng.choice(["river", "table", "window", "garden", "music"]) for _ in range(8))
+        rows.append((i, f"{filler} {'zorblax ' * a}{filler} {'quimfen' * b}", int(a != b)))
+    docs = frame(rows, "doc_id long, text string, toxic int")
+    found = score_toxicity(docs, fit_toxicity_model(docs, docs.where("doc_id % 2 = 0")), threshold=0.5).where("doc_id % 2 = 1")
+    assert found.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0] > 0.97
+
+
 def test_odd_rows_and_missing_labels(frame):
     rows = [(1, None, 1), (2, "", 0), (3, "a b", None), (4, "word " * 40_000, 0)]
     docs = frame(rows, "doc_id long, text string, toxic int")

@@ -3,9 +3,11 @@
 Terms are runs of five characters of the lower-cased text, with everything but
 letters folded into single spaces, so that inflected and disguised forms of a word
 share terms. A chosen term counts twice: for being there at all, and for how dense
-it is, since a word that harms in every sentence may be harmless once. A factorization machine gives each term a weight and a short vector;
-the inner products of the vectors let two terms count together, such as an insult
-and the group that it is aimed at, where neither says much alone.
+it is, since a word that harms in every sentence may be harmless once. A factorization
+machine gives each term a weight and a short vector; the inner products of the vectors
+let two terms count together, such as an insult and the group that it is aimed at, where
+neither says much alone. Terms are therefore chosen both for what they tell by themselves
+and for what they tell in pairs.
 
 The model is fitted on a bounded number of labeled texts. Scoring reads each whole
 text once.
@@ -92,6 +94,38 @@ def _choose(found: list[np.ndarray], toxic: np.ndarray, most: int) -> np.ndarray
     return np.sort(terms_1[best[z[best] > 0]])
 
 
+def _choose_pairs(found: list[np.ndarray], toxic: np.ndarray, chosen: np.ndarray, most: int, frequent: int) -> np.ndarray:
+    """Terms that tell something in pairs only, besides the ``chosen`` ones.
+
+    Two terms do if they go together more, or less, in toxic texts than in others: their
+    covariance differs by over 7 standard errors. All pairs of the ``frequent`` terms that
+    divide the texts most evenly are compared.
+    """
+    every, counts = np.unique(np.concatenate([*found, np.zeros(0, np.int32)]), return_counts=True)
+    if not len(every):
+        return chosen[:0]
+    usual = np.sort(every[np.argsort(-counts * (len(found) - counts), kind="stable")[:frequent]])
+    x = np.zeros((len(found), len(usual)), dtype=np.float32)
+    for row, own in zip(x, found, strict=True):
+        at = np.minimum(np.searchsorted(usual, own), len(usual) - 1)
+        row[at[usual[at] == own]] = 1
+    difference, variance = 0, 0
+    for sign, own in ((1, x[toxic == 1]), (-1, x[toxic == 0])):
+        n = max(1, len(own))
+        p, both = own.sum(axis=0) / n, own.T @ own / n
+        covariance = both - np.outer(p, p)
+        # The mean of the squared products of two centered columns of zeros and ones.
+        squares = np.outer(1 - 2 * p, 1 - 2 * p) * both + np.outer(p - 2 * p * p, p * p) + np.outer(p * p, p - 2 * p * p) + np.outer(p * p, p * p)
+        difference = difference + sign * covariance
+        variance = variance + (np.maximum(0, squares - covariance**2) + 0.05) / n
+    z = np.triu(np.abs(difference) / np.sqrt(variance), 1).ravel()
+    strong = np.flatnonzero(z > 7)
+    pairs = strong[np.argsort(-z[strong], kind="stable")]
+    terms_in_order = usual[np.stack(np.divmod(pairs, len(usual)), axis=1).ravel()]
+    new = terms_in_order[~np.isin(terms_in_order, chosen)]
+    return new[np.sort(np.unique(new, return_index=True)[1])][:most]
+
+
 def _fit(x: np.ndarray, y: np.ndarray, factors: int, rounds: int, decay: float) -> tuple[float, np.ndarray, np.ndarray]:
     """Logistic loss with equal weight for both classes, minimised by Adam over all rows."""
     rng = np.random.default_rng(7)
@@ -110,12 +144,14 @@ def _fit(x: np.ndarray, y: np.ndarray, factors: int, rounds: int, decay: float)
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, *, texts_per_label: int = 3000, most_terms: int = 256, factors: int = 6
+    docs: DataFrame, labels: DataFrame, *, texts_per_label: int = 3000, most_terms: int = 256, most_paired: int = 64, frequent: int = 2048, factors: int = 6
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) calls 0 or 1.
 
     About ``texts_per_label`` documents of each label are used, picked by a hash of
-    their ids; so few ids can be sent to every task. Rows with a null teach nothing. If
+    their ids; so few ids can be sent to every task. The machine gets up to ``most_terms``
+    terms that tell toxic texts from others alone, and up to ``most_paired`` that only do so
+    in pairs, out of the ``frequent`` terms whose pairs are compared. Rows with a null teach nothing. If
     a label has no texts, every text gets the score of the other.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
@@ -131,7 +167,9 @@ def fit_toxicity_model(
 
     rows = sample.select("toxic", distinct_terms("text").alias("terms")).collect()  # near twice texts_per_label
     toxic = np.array([r["toxic"] for r in rows], dtype=np.int64)
-    buckets = _choose([np.frombuffer(r["terms"], dtype=np.int32) for r in rows], toxic, most_terms)
+    found = [np.frombuffer(r["terms"], dtype=np.int32) for r in rows]
+    buckets = _choose(found, toxic, most_terms)
+    buckets = np.sort(np.concatenate([buckets, _choose_pairs(found, toxic, buckets, most_paired, frequent)]))
     if not len(buckets):
         bias = 20.0 if len(toxic) and toxic.all() else -20.0
         return ToxicityModel(buckets, bias, np.zeros(0), np.zeros((0, factors)))
