@@ -1,12 +1,13 @@
 import math
 import random
+import re
+import time
 from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from thermoguard.llm.language_id import BUCKETS, document_languages, fit_language_model, identify_language
-
+from thermoguard.llm.language_id import BUCKETS, document_languages, fit_language_model, identify_language, ngram_counts
 
 
 def grams(text):
@@ -70,6 +71,25 @@ def test_equals_comparing_with_every_centroid(frame):
     assert right >= 0.98 * len(docs)
 
 
+def test_only_letters_count():
+    assert (ngram_counts("  ²a½ ①\n1É_٣Ⅷ\U0001f642ß ") == ngram_counts("a é ß")).all()
+    assert ngram_counts("² ½ _ ٣ 1") is None and ngram_counts("梦") is not None
+
+
+def test_counting_costs_no_more_than_finding_the_words():
+    text, words = " ".join(EN + DE) * 5000, re.compile(r"[\W\d_]+")
+
+    def seconds(f):
+        times = []
+        for _ in range(3):
+            start = time.process_time()
+            f()
+            times.append(time.process_time() - start)
+        return min(times)
+
+    assert seconds(lambda: ngram_counts(text)) < 3 * seconds(lambda: words.sub(" ", text))
+
+
 def test_nothing_to_learn_from(frame):
     docs = frame([(1, "a text", "en")], "doc_id long, text string, lang string")
     model = fit_language_model(docs.where(F.lit(False)))

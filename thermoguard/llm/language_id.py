@@ -14,7 +14,7 @@ gets ``und``, and those with letters are kept. Ties go to the language that sort
 
 from __future__ import annotations
 
-import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,8 +29,8 @@ BUCKETS = 4096
 UNDETERMINED = "und"
 # Cosines grow with the square root of a text's distinct n-grams, until it has about so many.
 ENOUGH_NGRAMS = 100
-# Numbers such as ² and ½ are no letters either.
-_NOT_LETTERS = re.compile(r"[\W\d_" + "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal()) + "]+")
+# Whether each code point is a letter; numbers such as ² and ½ are none.
+_IS_LETTER = np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
 
 
 @dataclass(frozen=True)
@@ -44,10 +44,15 @@ class LanguageModel:
 
 def ngram_counts(text: str | None) -> np.ndarray | None:
     """Counts of hashed letter bigrams and trigrams, or None without a letter."""
-    letters = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    if not letters:
+    c = np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    letter = _IS_LETTER[c]
+    if not letter.any():
         return None
-    c = np.frombuffer(f" {letters} ".encode("utf-32-le"), dtype=np.uint32)
+    # Each run of other characters becomes one space, also at both ends.
+    kept = letter.copy()
+    kept[1:] |= letter[:-1]
+    kept[0] = True
+    c = np.where(letter, c, np.uint32(ord(" ")))[kept]
     pairs = c[:-1] * np.uint32(0x9E3779B1) + c[1:] * np.uint32(0x85EBCA6B)
     triples = pairs[:-1] * np.uint32(5) + c[2:] * np.uint32(0xC2B2AE35)
     hashed = np.concatenate([pairs, triples])
