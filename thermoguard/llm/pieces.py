@@ -20,10 +20,12 @@ from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cache, lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +36,10 @@ MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # Letters, or other characters, after word marks. Superscript digits aren't letters.
 _WORD = re.compile(rf"{MARK}*(?:[^\W\d_¹²³]+|(?:[^\w{MARK}]|[\d_¹²³])+)|{MARK}+")
-# Words remembered by a task before it starts afresh.
-REMEMBERED = 120_000
+# Words remembered by a task: those that came up last.
+REMEMBERED = 240_000
+# Answers on neighbouring pieces remembered by a task before it starts afresh.
+PAIRS_REMEMBERED = 1 << 18
 # Texts whose ids are handed back to Spark together.
 ROWS_AT_ONCE = 256
 
@@ -53,9 +57,10 @@ class PieceCodec:
         self.tied = {p for p, r in self.rank.items() if shared[r] > 1}
         self.window = max(map(len, self.ids), default=1)
         self.longer = ahocorasick.Automaton()
-        for p in self.ids:
-            if len(p) > 1:
-                self.longer.add_word(p, (p, 1 - len(p)))
+        self.follows: dict[str, dict[str, bool]] = {p: {} for p in self.ids if len(p) > 1}  # which pieces each can follow
+        self.pairs = 0
+        for p, after in self.follows.items():
+            self.longer.add_word(p, (p, 1 - len(p), after))
         self.longer.make_automaton()
         bytes_of = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.fallback = bytes_of if all(map(sp.is_byte, bytes_of)) else None
@@ -65,9 +70,8 @@ class PieceCodec:
             for i, p in enumerate(pieces)
         ]
         self.words = _WORD if all(_WORD.fullmatch(p) for p in self.ids) else None
-        self.known: dict[str, bytes] = {}
         self.edges = cache(self._edges)  # one entry for each piece and single character
-        self.stay_apart = lru_cache(1 << 16)(self._stay_apart)
+        self.word_ids = lru_cache(REMEMBERED)(lambda word: self._packed([word]))
 
     def _merges(self, parts: list[str]) -> Iterator[tuple[float, int]]:
         """Merge the neighbours that make the best piece, the leftmost of equals, again and again."""
@@ -114,11 +118,22 @@ class PieceCodec:
         rank = self.rank
         for a, made_a, end_a in self.edges(left)[1]:
             for b, made_b, end_b in inner[0]:
-                due = rank.get(a + b)
-                if due is not None and due < end_a and due <= end_b and made_a < end_b and made_b < end_a:
-                    return False
+                if made_a < end_b and made_b < end_a:
+                    due = rank.get(a + b)
+                    if due is not None and due < end_a and due <= end_b:
+                        return False
         return True
 
+    def _judge(self, left: str, right: str) -> bool:
+        """Find out whether both stay apart, and remember it."""
+        if self.pairs >= PAIRS_REMEMBERED:
+            for after in self.follows.values():
+                after.clear()
+            self.pairs = 0
+        self.pairs += 1
+        apart = self.follows[right][left] = self._stay_apart(left, right)
+        return apart
+
     def _ids(self, piece: str) -> list[int]:
         if piece in self.ids:
             return [self.ids[piece]]
@@ -126,14 +141,22 @@ class PieceCodec:
 
     def _extend(self, text: str, last: list[str], done: int) -> None:
         """Find the last pieces of the boundaries after ``done``; they start as single characters."""
-        stay_apart = self.stay_apart
-        for end, (piece, start) in self.longer.iter(text, max(0, done - self.window)):
-            if end >= done and stay_apart(last[end + start], piece):
-                last[end + 1] = piece
-                done = end + 1  # no other piece can end here
+        for end, (piece, start, after) in self.longer.iter(text, max(0, done - self.window)):
+            if end >= done:
+                left = last[end + start]
+                try:
+                    apart = after[left]
+                except KeyError:
+                    apart = self._judge(left, piece)
+                if apart:
+                    last[end + 1] = piece
+                    done = end + 1  # no other piece can end here
 
     def stream(self, chunks: Iterable[str]) -> Iterator[int]:
         """Yield ids while reading; keeps no more than a chunk and a few windows of text."""
+        return chain.from_iterable(self._final_ids(chunks))
+
+    def _final_ids(self, chunks: Iterable[str]) -> Iterator[list[int]]:
         text, last, done = "", [""], 0  # last[i]: the piece that ends at boundary i of text
         for chunk in chunks:
             text += chunk
@@ -141,10 +164,10 @@ class PieceCodec:
             self._extend(text, last, done)
             if len(text) >= 4 * self.window:
                 meeting = self._meeting(last)
-                yield from self._path(last, meeting)
+                yield self._path(last, meeting)
                 text, last = text[meeting:], last[meeting:]
             done = len(text)
-        yield from self._path(last, done)
+        yield self._path(last, done)
 
     def _meeting(self, last: list[str]) -> int:
         """The boundary that the paths from all boundaries in the window have in common."""
@@ -156,38 +179,34 @@ class PieceCodec:
         return ends.pop()
 
     def _path(self, last: list[str], end: int) -> list[int]:
-        pieces, ids = [], self.ids
+        pieces = []
         while end > 0:
             piece = last[end]
             pieces.append(piece)
             end -= len(piece)
         pieces.reverse()
         try:
-            return [ids[p] for p in pieces]
+            return list(map(self.ids.__getitem__, pieces))
         except KeyError:
             return [i for p in pieces for i in self._ids(p)]
 
+    def _packed(self, chunks: Iterable[str]) -> bytes:
+        return array("i", self.stream(chunks)).tobytes()
+
     def encode(self, text: str | None) -> np.ndarray | None:
         if text is None:
             return None
-        text, block = self.library.normalize(text), 8 * self.window
-        found, known = [], self.known
-        for word in [text] if self.words is None else self.words.findall(text):
-            ids = known.get(word)
-            if ids is None:
-                ids = array("i", self.stream(word[i : i + block] for i in range(0, len(word), block))).tobytes()
-                if len(word) <= block:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[word] = ids
-            found.append(ids)
+        text, block, word_ids = self.library.normalize(text), 8 * self.window, self.word_ids
+        words = [text] if self.words is None else self.words.findall(text)
+        # Long words are read in blocks and not remembered.
+        found = [word_ids(w) if len(w) <= block else self._packed(w[i : i + block] for i in range(0, len(w), block)) for w in words]
         return np.frombuffer(b"".join(found), dtype=np.int32)
 
     def decode(self, ids: Iterable[int] | None) -> str | None:
         if ids is None:
             return None
-        texts = self.text_of
-        text = b"".join([texts[i] if 0 <= i < len(texts) else b"\xef\xbf\xbd" for i in ids]).decode(errors="replace")
+        texts, n = self.text_of, len(self.text_of)
+        text = b"".join([texts[i] if 0 <= i < n else b"\xef\xbf\xbd" for i in ids]).decode(errors="replace")
         return text.removeprefix(" ")
 
 
@@ -202,6 +221,12 @@ def _whole(ids: np.ndarray) -> list[int]:
     return ids.tolist() if ids.dtype.kind == "i" else [-1 if pd.isna(i) else int(i) for i in ids]
 
 
+@lru_cache(1)
+def _codec(model: bytes) -> PieceCodec:
+    """The codec of this Python process, which takes one task after the other."""
+    return PieceCodec(model)
+
+
 def encoder(spark: SparkSession, model: bytes):
     """Function of a text column that gives (ids, restored).
 
@@ -210,15 +235,19 @@ def encoder(spark: SparkSession, model: bytes):
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("ids array<int>, restored boolean")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = PieceCodec(shared.value)  # one for each task, so that its words go with it
-        for texts in batches:
-            for at in range(0, len(texts), ROWS_AT_ONCE):
-                part = texts.iloc[at : at + ROWS_AT_ONCE]
-                ids = [codec.encode(t) for t in part]
-                same = [None if t is None else codec.decode(x.tolist()) == t for t, x in zip(part, ids, strict=True)]
-                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": pd.Series(same, dtype=object)})
+    # Arrow takes the arrays of ids as they are; on the way through pandas, Spark would make each id an object.
+    @F.arrow_udf("ids array<int>, restored boolean")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(shared.value)
+        try:
+            for texts in batches:
+                for at in range(0, len(texts), ROWS_AT_ONCE):
+                    part = texts.slice(at, ROWS_AT_ONCE).to_pylist()
+                    ids = [codec.encode(t) for t in part]
+                    same = [None if t is None else codec.decode(x.tolist()) == t for t, x in zip(part, ids, strict=True)]
+                    yield pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())], ["ids", "restored"])
+        finally:
+            codec.word_ids.cache_clear()  # the words go with the task; they take most of the memory
 
     return encode
 
