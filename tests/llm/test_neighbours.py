@@ -1,6 +1,8 @@
 import numpy as np
+import pandas as pd
 import pytest
 
+from thermoguard.llm import neighbours
 from thermoguard.llm.neighbours import embedding_neighbours, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
@@ -64,3 +66,22 @@ def test_queries_of_other_lengths_take_no_part(frame):
     schema = "vec_id long, embedding array<double>"
     got = nearest_neighbours(frame(rows, schema), frame(asked, schema), k=2).collect()
     assert {(r["query_id"], r["rank"], r["vec_id"]) for r in got} == {(3, 1, 8), (3, 2, 7)}
+
+
+def test_a_file_is_searched_into_one_frame(monkeypatch):
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-2, 3, (60, 4)).astype(float)
+    places = [rng.permutation(16).astype(np.int16) for _ in vectors]
+    posted = pd.DataFrame({"vec_id": rng.permutation(60), "embedding": list(vectors), "places": [p.tobytes() for p in places]})
+    asked = posted.head(9).rename(columns={"vec_id": "query"})
+    want = []
+    for query, vector, own in zip(asked["query"], vectors, places, strict=False):
+        far = [int(np.abs(p - own).sum()) for p in places]
+        near = [i for i in range(60) if far[i] <= sorted(far)[14]]
+        best = sorted((-float(vectors[i] @ vector), int(posted["vec_id"][i])) for i in near)[:5]
+        want += [(query, vec_id, -score) for score, vec_id in best]
+    made, frame = [], pd.DataFrame
+    monkeypatch.setattr(neighbours.pd, "DataFrame", lambda *a, **k: made.append(1) or frame(*a, **k))
+    got = neighbours._search(asked, posted, 5, 0.25)
+    assert [*got.itertuples(index=False, name=None)] == want and len(made) == 1
+    assert len(neighbours._search(asked.head(0), posted, 5, 0.25)) == 0 == len(neighbours._search(asked, posted.head(0), 5, 0.25))

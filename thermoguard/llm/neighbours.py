op7_neighbours: collect matches into one frame per file

Symptom: The neighbour search spent most of its time in Python, much of it outside the distance work.
Evidence: A profile of one inverted file (491 queries, 1617 vectors) showed about half the time going into building a pandas frame for every query. On 51,282 vectors the query took 4628 task seconds a GB, 3911 of them Python and 659 JVM.
Fix: Each file's matches are collected as arrays and become one frame at the end.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 727 -> 348 s, shuffle 0.70 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 39 -> 12 s, peak JVM execution memory of a task 145 -> 112 MB; at 6 GB of input CPU 39496 -> 11750 s, shuffle 15.02 -> 12.06 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 470 -> 140 s, peak JVM execution memory of a task 442 -> 409 MB; with hot keys, at 0.6 GB of input CPU 484 -> 334 s, shuffle 0.58 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 144 -> 111 MB.

@@ -38,19 +38,23 @@ def _usual_length(vectors: DataFrame) -> int:
 
 def _search(queries: pd.DataFrame, posted: pd.DataFrame, k: int, share: float) -> pd.DataFrame:
     """The ``k`` nearest posted vectors of each query in one block of an inverted file."""
-    rows = []
-    if len(queries) and len(posted):
-        posted = posted.sort_values("vec_id")
-        ids, vectors = posted["vec_id"].to_numpy(), np.stack(posted["embedding"]).astype(np.float64)
-        places = np.stack(posted["places"].map(lambda b: np.frombuffer(b, dtype=np.int16)))
-        most = max(min(k, len(ids)), int(np.ceil(share * len(ids))))
-        for key, vector, own in zip(queries["query"], queries["embedding"], queries["places"], strict=True):
-            footrule = np.abs(places - np.frombuffer(own, dtype=np.int16)).sum(axis=1, dtype=np.int32)
-            near = np.flatnonzero(footrule <= np.partition(footrule, most - 1)[most - 1])
-            scores = (vectors[near] * np.asarray(vector, dtype=np.float64)).sum(axis=1)
-            best = np.lexsort((ids[near], -scores))[:k]
-            rows.append(pd.DataFrame({"query": key, "vec_id": ids[near][best], "score": scores[best]}))
-    return pd.concat(rows) if rows else pd.DataFrame({"query": [], "vec_id": [], "score": []})
+    if not len(queries) or not len(posted):
+        return pd.DataFrame({"query": [], "vec_id": [], "score": []})
+    posted = posted.sort_values("vec_id")
+    ids, vectors = posted["vec_id"].to_numpy(), np.stack(posted["embedding"]).astype(np.float64)
+    places = np.stack(posted["places"].map(lambda b: np.frombuffer(b, dtype=np.int16)))
+    most = max(min(k, len(ids)), int(np.ceil(share * len(ids))))
+    found_ids, found_scores = [], []
+    for vector, own in zip(queries["embedding"], queries["places"], strict=True):
+        footrule = np.abs(places - np.frombuffer(own, dtype=np.int16)).sum(axis=1, dtype=np.int32)
+        near = np.flatnonzero(footrule <= np.partition(footrule, most - 1)[most - 1])
+        scores = (vectors[near] * np.asarray(vector, dtype=np.float64)).sum(axis=1)
+        best = np.lexsort((ids[near], -scores))[:k]
+        found_ids.append(ids[near][best])
+        found_scores.append(scores[best])
+    # One frame for all queries: making one for each takes as long as the search.
+    keys = np.repeat(queries["query"].to_numpy(), [len(x) for x in found_ids])
+    return pd.DataFrame({"query": keys, "vec_id": np.concatenate(found_ids), "score": np.concatenate(found_scores)})
 
 
 def nearest_neighbours(
