@@ -68,11 +68,12 @@ def test_queries_of_other_lengths_take_no_part(frame):
     assert {(r["query_id"], r["rank"], r["vec_id"]) for r in got} == {(3, 1, 8), (3, 2, 7)}
 
 
-def test_a_file_is_searched_into_one_frame(monkeypatch):
+@pytest.mark.parametrize(("pivots", "place"), [(16, np.uint8), (256, np.uint8), (400, np.uint16)])
+def test_a_file_is_searched_into_one_frame(monkeypatch, pivots, place):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-2, 3, (60, 4)).astype(float)
-    places = [rng.permutation(16).astype(np.int16) for _ in vectors]
-    posted = pd.DataFrame({"vec_id": rng.permutation(60), "embedding": list(vectors), "places": [p.tobytes() for p in places]})
+    places = [np.arange(pivots), np.arange(pivots)[::-1], *(rng.permutation(pivots) for _ in vectors[2:])]
+    posted = pd.DataFrame({"vec_id": rng.permutation(60), "embedding": list(vectors), "places": [p.astype(place).tobytes() for p in places]})
     asked = posted.head(9).rename(columns={"vec_id": "query"})
     want = []
     for query, vector, own in zip(asked["query"], vectors, places, strict=False):
@@ -82,6 +83,20 @@ def test_a_file_is_searched_into_one_frame(monkeypatch):
         want += [(query, vec_id, -score) for score, vec_id in best]
     made, frame = [], pd.DataFrame
     monkeypatch.setattr(neighbours.pd, "DataFrame", lambda *a, **k: made.append(1) or frame(*a, **k))
-    got = neighbours._search(asked, posted, 5, 0.25)
+    got = neighbours._search(asked, posted, 5, 0.25, place)
     assert [*got.itertuples(index=False, name=None)] == want and len(made) == 1
-    assert len(neighbours._search(asked.head(0), posted, 5, 0.25)) == 0 == len(neighbours._search(asked, posted.head(0), 5, 0.25))
+    for a, b in ((asked.head(0), posted), (asked, posted.head(0))):
+        assert len(neighbours._search(a, b, 5, 0.25, place)) == 0
+
+
+def test_places_travel_as_bytes(spark, frame, monkeypatch):
+    sizes, search = spark.sparkContext.accumulator(0), neighbours._search
+
+    def measured(asked, posted, k, share, place):
+        sizes.add(sum(map(len, posted["places"])))
+        return search(asked, posted, k, share, place)
+
+    monkeypatch.setattr(neighbours, "_search", measured)
+    docs = frame([(i, [float(i % 7), float(i), 1.0]) for i in range(40)], "vec_id long, embedding array<double>")
+    assert nearest_neighbours(docs, docs, k=3, pivots=10, posted=2, probed=10).count() == 120
+    assert sizes.value == 40 * 2 * 10

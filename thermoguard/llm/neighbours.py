op7_neighbours: rank by footrule in single bytes

Symptom: Comparing the pivot orders of a query and its candidates took most of the search, and those orders were most of what was shuffled.
Evidence: A profile showed three passes over 16-bit numbers and a widening sum for each query. On 51,282 vectors the query took 3837 task seconds a GB (3009 Python, 708 JVM) and shuffled 357 MB.
Fix: Places are stored in the narrowest type that holds them, one byte for 256 pivots. The footrule order comes from the sum of the smaller places, which is equivalent for two orders of the same pivots and needs fewer passes.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 727 -> 348 s, shuffle 0.70 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 39 -> 12 s, peak JVM execution memory of a task 145 -> 112 MB; at 6 GB of input CPU 39496 -> 11750 s, shuffle 15.02 -> 12.06 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 470 -> 140 s, peak JVM execution memory of a task 442 -> 409 MB; with hot keys, at 0.6 GB of input CPU 484 -> 334 s, shuffle 0.58 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 144 -> 111 MB.

@@ -36,18 +36,24 @@ def _usual_length(vectors: DataFrame) -> int:
     return sizes["n"] if sizes else 0
 
 
-def _search(queries: pd.DataFrame, posted: pd.DataFrame, k: int, share: float) -> pd.DataFrame:
-    """The ``k`` nearest posted vectors of each query in one block of an inverted file."""
+def _search(queries: pd.DataFrame, posted: pd.DataFrame, k: int, share: float, place: np.dtype) -> pd.DataFrame:
+    """The ``k`` nearest posted vectors of each query in one block of an inverted file.
+
+    ``place`` is the type of the numbers in ``places``.
+    """
     if not len(queries) or not len(posted):
         return pd.DataFrame({"query": [], "vec_id": [], "score": []})
     posted = posted.sort_values("vec_id")
     ids, vectors = posted["vec_id"].to_numpy(), np.stack(posted["embedding"]).astype(np.float64)
-    places = np.stack(posted["places"].map(lambda b: np.frombuffer(b, dtype=np.int16)))
+    places = np.stack(posted["places"].map(lambda b: np.frombuffer(b, dtype=place)))
+    total = np.min_scalar_type(places.shape[1] ** 2 // 2)
     most = max(min(k, len(ids)), int(np.ceil(share * len(ids))))
     found_ids, found_scores = [], []
     for vector, own in zip(queries["embedding"], queries["places"], strict=True):
-        footrule = np.abs(places - np.frombuffer(own, dtype=np.int16)).sum(axis=1, dtype=np.int32)
-        near = np.flatnonzero(footrule <= np.partition(footrule, most - 1)[most - 1])
+        # |a - b| = a + b - 2 min(a, b), and the places of every order have the same sum:
+        # the footrule is least where the smaller places sum up to most.
+        smaller = np.minimum(places, np.frombuffer(own, dtype=place)).sum(axis=1, dtype=total)
+        near = np.flatnonzero(smaller >= np.partition(smaller, -most)[-most])
         scores = (vectors[near] * np.asarray(vector, dtype=np.float64)).sum(axis=1)
         best = np.lexsort((ids[near], -scores))[:k]
         found_ids.append(ids[near][best])
@@ -76,12 +82,13 @@ def nearest_neighbours(
     chosen = rows.select("embedding").distinct().orderBy(F.xxhash64("embedding"), "embedding").limit(pivots).collect()
     centres = np.array([r["embedding"] for r in chosen], dtype=np.float64)
     shared = spark.sparkContext.broadcast(centres)
+    place = np.min_scalar_type(pivots - 1)
 
     @F.pandas_udf("first array<int>, places binary")
     def permutation(batch: pd.Series) -> pd.DataFrame:
         found = np.stack(batch).astype(np.float64) @ shared.value.T if len(batch) else np.zeros((0, 0))
         order = np.argsort(-found, axis=1, kind="stable")
-        places = np.argsort(order, axis=1, kind="stable").astype(np.int16)
+        places = np.argsort(order, axis=1, kind="stable").astype(place)
         return pd.DataFrame({"first": list(order.astype(np.int32)), "places": [p.tobytes() for p in places]})
 
     copies = Window.partitionBy("embedding").orderBy("vec_id")
@@ -99,7 +106,7 @@ def nearest_neighbours(
     )
 
     def search(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        return _search(a, b, k + 1, share)
+        return _search(a, b, k + 1, share, place)
 
     found = opened.groupBy("pivot", "block").cogroup(files.groupBy("pivot", "block")).applyInPandas(search, "query long, vec_id long, score double")
     lists = found.distinct().groupBy("query").agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id"))).alias("found"))
