op7_neighbours: return only the pivots that are used

Symptom: Ranking the pivots of each vector cost more in the exchange between Python and Spark than in the ranking.
Evidence: All 256 pivots of every vector went back to Spark, which then kept the first 8, or 48 for queries. On 51,282 vectors the step that posts vectors took 7 task seconds, and the query 2360 a GB (1439 Python, 748 JVM, 24 GC).
Fix: The function returns just the first pivots that its caller posts or opens.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 727 -> 348 s, shuffle 0.70 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 39 -> 12 s, peak JVM execution memory of a task 145 -> 112 MB; at 6 GB of input CPU 39496 -> 11750 s, shuffle 15.02 -> 12.06 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 470 -> 140 s, peak JVM execution memory of a task 442 -> 409 MB; with hot keys, at 0.6 GB of input CPU 484 -> 334 s, shuffle 0.58 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 144 -> 111 MB.

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermoguard.llm.storage import stored, table
@@ -84,24 +84,29 @@ def nearest_neighbours(
     shared = spark.sparkContext.broadcast(centres)
     place = np.min_scalar_type(pivots - 1)
 
-    @F.pandas_udf("first array<int>, places binary")
-    def permutation(batch: pd.Series) -> pd.DataFrame:
-        found = np.stack(batch).astype(np.float64) @ shared.value.T if len(batch) else np.zeros((0, 0))
-        order = np.argsort(-found, axis=1, kind="stable")
-        places = np.argsort(order, axis=1, kind="stable").astype(place)
-        return pd.DataFrame({"first": list(order.astype(np.int32)), "places": [p.tobytes() for p in places]})
+    def permutation(first: int) -> Column:
+        """The ``first`` pivots of a vector, nearest first, and the place of every pivot."""
+
+        @F.pandas_udf("first array<int>, places binary")
+        def ranked(batch: pd.Series) -> pd.DataFrame:
+            found = np.stack(batch).astype(np.float64) @ shared.value.T if len(batch) else np.zeros((0, 0))
+            order = np.argsort(-found, axis=1, kind="stable")
+            places = np.argsort(order, axis=1, kind="stable").astype(place)
+            return pd.DataFrame({"first": list(order[:, :first].astype(np.int32)), "places": [p.tobytes() for p in places]})
+
+        return ranked("embedding")
 
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     indexed = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
     distinct = stored(asked.groupBy("embedding").agg(F.min("vec_id").alias("query")), "neighbours")
     blocks = -(-rows.count() * posted // (max(1, len(chosen)) * BLOCK)) or 1
 
-    files = indexed.withColumn("p", permutation("embedding")).select(
-        F.explode(F.slice("p.first", 1, posted)).alias("pivot"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), "vec_id", "embedding", F.col("p.places").alias("places")
+    files = indexed.withColumn("p", permutation(posted)).select(
+        F.explode("p.first").alias("pivot"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), "vec_id", "embedding", F.col("p.places").alias("places")
     )
     opened = (
-        distinct.withColumn("p", permutation("embedding"))
-        .select(F.explode(F.slice("p.first", 1, probed)).alias("pivot"), "query", "embedding", F.col("p.places").alias("places"))
+        distinct.withColumn("p", permutation(probed))
+        .select(F.explode("p.first").alias("pivot"), "query", "embedding", F.col("p.places").alias("places"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     )
 
