@@ -66,6 +66,30 @@ def test_episodes_end_only_with_a_normal_moment(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_episodes_go_on_over_days_and_skip_rows_without_time_or_room(spark):
+    # Readings made up for this test: (room, hours after the start, temp, label).
+    readings = [
+        ("a", 1, -1.0, 0), ("a", 30, -4.0, 0), ("a", 30, 9.0, 1), ("a", 30, -4.0, 0), ("a", 99, -2.0, 0),
+        ("a", 100, 1.0, 1), ("a", 101, 3.0, 0), ("a", 102, 1.0, 1), ("a", 130, 1.0, 1), ("a", 160, None, 0),
+        ("a", None, -9.0, 0), ("a", None, 1.0, 1), (None, 5, -9.0, 0), ("", 7, 5.0, 0), ("b", 8, 1.0, 1),
+    ]
+    at = lambda h: None if h is None else START + dt.timedelta(hours=h)
+    rows = [(str(i), room, None, temp, "In", at(h), label, 0) for i, (room, h, temp, label) in enumerate(readings)]
+    got = H.anomaly_episodes(H.room_moments(spark.createDataFrame(rows, LABELED_SCHEMA))).collect()
+    assert sorted(map(tuple, got), key=lambda r: r[:2]) == [
+        ("", at(7), at(7), 1, 5.0, 5.0),
+        ("a", at(1), at(99), 4, -4.0, -1.0),
+        ("a", at(101), at(101), 1, 3.0, 3.0),
+        ("a", at(160), at(160), 1, None, None),
+    ]
+
+
+def test_only_runs_at_the_ends_of_a_day_are_shuffled_again(spark, small_dir, capsys):
+    history.anomaly_episodes(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_delay_percentiles_are_exact(spark):
     rng = random.Random(3)
     delays = {"a": [rng.randrange(-(10**7), 10**10) for _ in range(333)], "b": [5], "c": [7] * 50 + [9] * 50}

anomaly_episodes: join runs at the ends of days only

Symptom: Finding episodes shuffled about five times as much as the table holds.
Evidence: The plan sent every moment through two shuffles, then totals for each room and hour, nearly as many rows, through three more to join them back. On 999,999 rows that was 108 MB shuffled and 630 task seconds a GB.
Fix: Runs are found within each day and stored. Those between two normal moments of a day are already whole episodes; only a day's first and last run are shuffled again and joined across days. Hourly totals and their join are gone.
Effect: at 1 GB of input CPU 443 -> 344 s, shuffle 1.21 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.21 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 260 -> 302 MB; at 6 GB of input CPU 1438 -> 1026 s, shuffle 7.81 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 1.36 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 436 -> 604 MB; with hot keys, at 1 GB of input CPU 397 -> 376 s, shuffle 1.12 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.22 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 226 -> 302 MB.

@@ -7,6 +7,8 @@ or of values, whose totals are then summed up in order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,36 +49,43 @@ def room_moments(labeled: DataFrame) -> DataFrame:
             F.min(F.when(anomalous, F.col("temp"))).alias("low"),
             F.max(F.when(anomalous, F.col("temp"))).alias("high"),
         )
-        .withColumn("hour", F.date_trunc("hour", "received_at").cast("timestamp_ntz"))
+        .withColumn("day", F.to_date("received_at"))
         .withColumn("normal", (F.col("n") == 0).cast("long"))
     )
 
 
-def anomaly_episodes(moments: DataFrame) -> DataFrame:
+def _joined(runs: DataFrame, *keys: str) -> DataFrame:
+    return runs.groupBy("room_id", *keys).agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("n_anomalies").alias("n_anomalies"),
+        F.min("min_temp").alias("min_temp"),
+        F.max("max_temp").alias("max_temp"),
+    )
+
+
+def anomaly_episodes(moments: DataFrame, saved: Callable[[DataFrame], DataFrame] = lambda runs: runs) -> DataFrame:
     """Each unbroken run of anomalous ``room_moments`` of a room, with its extremes.
 
-    An episode is known by the number of normal moments before it: those of earlier
-    hours, plus those earlier in its own hour.
+    Runs are first found within each day, numbered by the normal moments before them.
+    Those between two normal moments of a day are whole episodes. Only a day's first and
+    last run can go on in other days and are joined. Moments without a time are left out.
+    ``saved`` may store the runs, which are read twice.
     """
-    earlier_hours = Window.partitionBy("room_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = (
-        moments.groupBy("room_id", "hour")
-        .agg(F.sum("normal").alias("normal"))
-        .select("room_id", "hour", F.coalesce(F.sum("normal").over(earlier_hours), F.lit(0)).alias("before"))
-    )
-    in_hour = Window.partitionBy("room_id", "hour").orderBy("received_at")
-    numbered = moments.withColumn("in_hour", F.sum("normal").over(in_hour)).where("n > 0").join(hours, ["room_id", "hour"])
-    return (
-        numbered.groupBy("room_id", (F.col("before") + F.col("in_hour")).alias("episode"))
-        .agg(
-            F.min("received_at").alias("started_at"),
-            F.max("received_at").alias("ended_at"),
-            F.sum("n").alias("n_anomalies"),
-            F.min("low").alias("min_temp"),
-            F.max("high").alias("max_temp"),
-        )
-        .drop("episode")
+    day = Window.partitionBy("room_id", "day")
+    anomalous = F.when(F.col("n") > 0, F.col("received_at"))
+    numbered = (
+        moments.where(F.col("received_at").isNotNull())
+        .withColumn("number", F.sum("normal").over(day.orderBy("received_at")))
+        .withColumn("last", F.sum("normal").over(day))
+        .select("room_id", "day", "number", "last", anomalous.alias("started_at"), anomalous.alias("ended_at"), F.col("n").alias("n_anomalies"), F.col("low").alias("min_temp"), F.col("high").alias("max_temp"))
     )
+    # A day's last run stays even without anomalies: its number counts the day's normal moments.
+    runs = saved(_joined(numbered, "day", "number", "last").where("n_anomalies > 0 OR number = last"))
+    inside = (F.col("number") > 0) & (F.col("number") < F.col("last"))
+    normal_before = F.sum("number").over(Window.partitionBy("room_id").orderBy("day", "number"))
+    across = _joined(runs.where(~inside).withColumn("episode", normal_before).where("n_anomalies > 0"), "episode")
+    return runs.where(inside).drop("day", "number", "last").unionByName(across.drop("episode"))
 
 
 def routing_delays(messages: DataFrame, commits: DataFrame) -> DataFrame:
