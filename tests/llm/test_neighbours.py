@@ -100,3 +100,21 @@ def test_places_travel_as_bytes(spark, frame, monkeypatch):
     docs = frame([(i, [float(i % 7), float(i), 1.0]) for i in range(40)], "vec_id long, embedding array<double>")
     assert nearest_neighbours(docs, docs, k=3, pivots=10, posted=2, probed=10).count() == 120
     assert sizes.value == 40 * 2 * 10
+
+
+def test_equal_vectors_are_sorted_by_hash_and_posted_a_few_times(spark, frame, monkeypatch, capsys):
+    posted_rows, search = spark.sparkContext.accumulator(0), neighbours._search
+
+    def measured(asked, posted, k, share, place):
+        posted_rows.add(len(posted))
+        return search(asked, posted, k, share, place)
+
+    monkeypatch.setattr(neighbours, "_search", measured)
+    # Zero and minus zero are equal.
+    docs = frame([(i, [0.0 if i % 2 else -0.0, 1.0]) for i in range(10)], "vec_id long, embedding array<double>")
+    result = nearest_neighbours(docs, docs.where("vec_id = 7"), k=2, pivots=1, posted=1, probed=1)
+    assert [(r["rank"], r["vec_id"]) for r in result.orderBy("rank").collect()] == [(1, 0), (2, 1)]
+    assert posted_rows.value == 3
+    result.explain()
+    sort = capsys.readouterr().out.split("Window [row_number()")[1]
+    assert "xxhash64(embedding" in sort

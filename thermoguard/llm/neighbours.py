op7_neighbours: tell equal vectors apart by hash before sorting

Symptom: Finding equal vectors, which hardly occur, was the slowest step outside Python.
Evidence: The plan sorted by whole vectors and normalised both of them again for every comparison. On 512,820 vectors this step alone took 58 to 62 CPU seconds in three runs.
Fix: The window is partitioned by a hash of the vector first, then by the vector itself, so whole vectors are only compared when their hashes agree.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 727 -> 348 s, shuffle 0.70 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 39 -> 12 s, peak JVM execution memory of a task 145 -> 112 MB; at 6 GB of input CPU 39496 -> 11750 s, shuffle 15.02 -> 12.06 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 470 -> 140 s, peak JVM execution memory of a task 442 -> 409 MB; with hot keys, at 0.6 GB of input CPU 484 -> 334 s, shuffle 0.58 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 144 -> 111 MB.

@@ -96,7 +96,8 @@ def nearest_neighbours(
 
         return ranked("embedding")
 
-    copies = Window.partitionBy("embedding").orderBy("vec_id")
+    # By hash first, so that sorting hardly ever has to compare whole vectors.
+    copies = Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id")
     indexed = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
     distinct = stored(asked.groupBy("embedding").agg(F.min("vec_id").alias("query")), "neighbours")
     blocks = -(-rows.count() * posted // (max(1, len(chosen)) * BLOCK)) or 1
